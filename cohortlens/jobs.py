@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.ml import metrics, prepare
-from cohortlens.operators import activity, events as ev_ops, labels, localize, phones, reports, spatial, tokens
+from cohortlens.operators import (activity, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
+                                  tokens, wide)
+from cohortlens.session import work_path
+from cohortlens.sources import load
 from cohortlens.sources.tables import Tables
 
 
@@ -270,3 +273,39 @@ def anova_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def select_top_features(spark: SparkSession, base: str, percentile: float = 23) -> DataFrame:
     return prepare.select_top_features(anova_scores(spark, base), percentile)
+
+
+# ---- dense features -------------------------------------------------------------------------
+
+def wide_features(spark: SparkSession, base: str) -> DataFrame:
+    """Phone codes, activity, hour counts and label activity of every train or test device."""
+    t = _t(spark, base)
+    return wide.wide_features(activity.listed_devices(t.train, t.test), t.train,
+                              phones.first_phone_per_device(t.phones), t.events, t.app_events, t.app_labels)
+
+
+# ---- approximate aggregates -----------------------------------------------------------------
+
+def approx_app_reach(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sketches.approx_app_reach(t.app_events, t.events)
+
+
+def approx_top_apps(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    return sketches.approx_top_apps(_t(spark, base).app_events, k)
+
+
+def approx_events_per_device_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_events_per_device_quantiles(_t(spark, base).events)
+
+
+# ---- raw loads ------------------------------------------------------------------------------
+
+def load_raw_tables(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Validate the seven raw tables; replace the typed store under ``dest`` only if all pass."""
+    return load.load_tables(spark, base, dest or work_path(spark, "typed-store"), strict=False)
+
+
+def load_with_quarantine(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Good rows to typed tables, bad values with their reason to the quarantine."""
+    return load.load_with_quarantine(spark, base, dest or work_path(spark, "typed-store"))
