@@ -14,7 +14,8 @@ from cohortlens.operators import (activity, events as ev_ops, labels, localize,
                                   tokens, wide)
 from cohortlens.session import work_path
 from cohortlens.sources import load
-from cohortlens.sources.tables import Tables
+from cohortlens.sources.tables import Tables, table_path
+from cohortlens.streaming import streams
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -309,3 +310,39 @@ def load_raw_tables(spark: SparkSession, base: str, dest: str | None = None) ->
 def load_with_quarantine(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
     """Good rows to typed tables, bad values with their reason to the quarantine."""
     return load.load_with_quarantine(spark, base, dest or work_path(spark, "typed-store"))
+
+
+# ---- streams --------------------------------------------------------------------------------
+# Each job streams one stored log to its end, with a fresh output and checkpoint folder under
+# the session's shared checkpoint folder, and returns the final table.
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = work_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_device_activity(spark: SparkSession, base: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-device-activity")
+    return streams.stream_device_activity(spark, table_path(base, "device_events"), out, ck)
+
+
+def stream_hourly_volume(spark: SparkSession, base: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-hourly-volume")
+    return streams.stream_hourly_volume(spark, table_path(base, "device_events"), out, ck)
+
+
+def stream_device_apps_upsert(spark: SparkSession, base: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-device-apps")
+    return streams.stream_device_apps(spark, table_path(base, "app_events"), _t(spark, base).events, out, ck)
+
+
+def stream_app_events_ingest(spark: SparkSession, base: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream-app-events")
+    return streams.stream_app_events_ingest(spark, table_path(base, "app_events"), out, ck)
+
+
+def stream_localize_events(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    out, ck = _stream_dirs(spark, "stream-localize")
+    return streams.stream_localize_events(spark, table_path(base, "device_events"), t.polygons, t.offsets,
+                                          out, ck)

@@ -69,3 +69,12 @@ def assert_same(df, con, sql: str, rel: float = 1e-9):
     assert len(got) == len(want), (len(got), len(want))
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
     assert not bad, bad[:5]
+
+
+def assert_frames_close(got, want, rel: float = 1e-9):
+    """Two Spark DataFrames hold the same rows, floats equal up to ``rel``."""
+    assert got.columns == want.columns, (got.columns, want.columns)
+    a, b = rows_of_spark(got), rows_of_spark(want)
+    assert len(a) == len(b), (len(a), len(b))
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
+    assert not bad, bad[:5]

@@ -7,6 +7,7 @@ from cohortlens.ml import metrics_sql, prepare_sql
 from cohortlens.operators import (activity_sql, events_sql, labels_sql, localize_sql, phones_sql, reports_sql,
                                   spatial_sql, tokens_sql, wide_sql)
 from cohortlens.sources import load_sql
+from cohortlens.streaming import streams_sql
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -58,6 +59,11 @@ CASES = {
     "wide_features": wide_sql.WIDE_FEATURES,
     "load_raw_tables": load_sql.LOAD_RAW_TABLES,
     "load_with_quarantine": load_sql.LOAD_WITH_QUARANTINE,
+    "stream_localize_events": streams_sql.STREAM_LOCALIZE_EVENTS,
+    "stream_device_activity": streams_sql.STREAM_DEVICE_ACTIVITY,
+    "stream_hourly_volume": streams_sql.STREAM_HOURLY_VOLUME,
+    "stream_device_apps_upsert": streams_sql.STREAM_DEVICE_APPS_UPSERT,
+    "stream_app_events_ingest": streams_sql.STREAM_APP_EVENTS_INGEST,
 }
 
 
