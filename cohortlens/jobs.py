@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.ml import metrics, prepare
 from cohortlens.operators import (activity, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
-                                  tokens, wide)
+                                  token_merge, tokens, wide)
 from cohortlens.session import work_path
 from cohortlens.sources import load
 from cohortlens.sources.tables import Tables, table_path
@@ -346,3 +346,18 @@ def stream_localize_events(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream-localize")
     return streams.stream_localize_events(spark, table_path(base, "device_events"), t.polygons, t.offsets,
                                           out, ck)
+
+
+# ---- incremental tokens ---------------------------------------------------------------------
+
+def merge_new_event_tokens(spark: SparkSession, base: str, pieces: int = 4) -> DataFrame:
+    """Token table built by merging the event log range by range into the phone tokens."""
+    t = _t(spark, base)
+    path = work_path(spark, "token-table")
+    token_merge.start_table(path, activity.listed_devices(t.train, t.test),
+                            phones.first_phone_per_device(t.phones))
+    events, app_events, app_labels = t.events, t.app_events, t.app_labels
+    ids = events.select("event_id").unionByName(app_events.select("event_id"))
+    for lo, hi in token_merge.event_ranges(ids, pieces):
+        token_merge.merge_batch(path, events, app_events, app_labels, lo, hi)
+    return token_merge.read_tokens(spark, path)

@@ -59,6 +59,7 @@ CASES = {
     "wide_features": wide_sql.WIDE_FEATURES,
     "load_raw_tables": load_sql.LOAD_RAW_TABLES,
     "load_with_quarantine": load_sql.LOAD_WITH_QUARANTINE,
+    "merge_new_event_tokens": tokens_sql.TOKEN_FEATURES,
     "stream_localize_events": streams_sql.STREAM_LOCALIZE_EVENTS,
     "stream_device_activity": streams_sql.STREAM_DEVICE_ACTIVITY,
     "stream_hourly_volume": streams_sql.STREAM_HOURLY_VOLUME,
