@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.ml import metrics, prepare
+from cohortlens.ml import linear, metrics, prepare, tuning
 from cohortlens.operators import (activity, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
                                   token_merge, tokens, wide)
 from cohortlens.session import work_path
@@ -361,3 +361,26 @@ def merge_new_event_tokens(spark: SparkSession, base: str, pieces: int = 4) -> D
     for lo, hi in token_merge.event_ranges(ids, pieces):
         token_merge.merge_batch(path, events, app_events, app_labels, lo, hi)
     return token_merge.read_tokens(spark, path)
+
+
+# ---- model tuning ---------------------------------------------------------------------------
+
+def linear_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Mean 7-fold validation loss of the linear model for each L1 penalty of the grid.
+
+    Also writes the per-fold, per-round loss table and the test predictions of the best
+    penalty refitted on all labelled devices.
+    """
+    t = _t(spark, base)
+    return tuning.run_linear_tuning(spark, token_features(spark, base), t.train, t.test,
+                                    work_path(spark, "linear-tuning"))
+
+
+def fold_loss_history(spark: SparkSession, base: str, penalty: float = 3.0) -> DataFrame:
+    """Train and validation loss per fold and round of the 7-fold linear model."""
+    t = _t(spark, base)
+    toks = token_features(spark, base)
+    vocab, n_features = tuning.vocabulary(toks)
+    rows = tuning.labelled_rows(toks, vocab, t.train, 7, 0)
+    hist = tuning.cross_validate(rows, n_features, [penalty], 7)
+    return hist.select("fold", "round", "train_loss", "valid_loss", "best")

@@ -47,16 +47,16 @@ def holdout_split(train: DataFrame, validation_share: float = 0.1, seed: int = 1
 def stratified_folds(train: DataFrame, k: int = 10, seed: int = 0, label: str = "group") -> DataFrame:
     """``(device_id, fold)`` with each class dealt round-robin over ``k`` folds.
 
-    Devices are ranked within their class by a seeded hash (ties broken by id); fold is the
-    rank mod k, so the sizes of a class in any two folds differ by at most one. Ranks come
-    from a range-partitioned global sort, so a large class is spread over many tasks.
+    Devices are sorted by class, then by a seeded hash (ties broken by id), and dealt to
+    folds in that one global order. A class is a contiguous run of the order, so its sizes
+    in any two folds differ by at most one; carrying the deal on from one class to the next
+    also keeps the fold totals balanced when classes are small. Ranks come from a
+    range-partitioned global sort, so a large class is spread over many tasks.
     """
     once = train.select("device_id", label).dropDuplicates(["device_id"])
     keyed = once.withColumn("_h", unit_hash(seed, "device_id"))
     ranked = sorted_index(keyed, [label, "_h", "device_id"], "_g")
-    starts = ranked.groupBy(label).agg(F.min("_g").alias("_start"))
-    return ranked.join(F.broadcast(starts), label).select(
-        "device_id", ((F.col("_g") - F.col("_start")) % F.lit(k)).cast("int").alias("fold"))
+    return ranked.select("device_id", (F.col("_g") % F.lit(k)).cast("int").alias("fold"))
 
 
 def class_sizes(labelled: DataFrame, label: str = "label") -> DataFrame:
@@ -68,11 +68,11 @@ def anova_scores(tokens: DataFrame, labelled: DataFrame, vocabulary: DataFrame)
 
     ``labelled``: ``(device_id, label)``, one row per device. A device lacking a feature has
     value 0. Per-class sums of x and x^2 are aggregated by ``(feature, label)``; the class
-    sizes (at most a few dozen rows) are broadcast.
+    sizes (at most a few dozen rows) and the one-row totals are broadcast.
     """
     lab = labelled.select("device_id", "label")
     sizes = class_sizes(lab)
-    totals = sizes.agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("k"))
+    totals = sizes.agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("k")).withColumn("_one", F.lit(1))
     per_class = (tokens.join(lab, "device_id")
                  .groupBy("feature", "label")
                  .agg(F.sum("value").alias("s_c"), F.sum(F.col("value") * F.col("value")).alias("q_c")))
@@ -81,7 +81,7 @@ def anova_scores(tokens: DataFrame, labelled: DataFrame, vocabulary: DataFrame)
                    .agg(F.sum(F.col("s_c") * F.col("s_c") / F.col("n_c")).alias("between"),
                         F.sum("s_c").alias("S"), F.sum("q_c").alias("Q")))
     scored = (vocabulary.select("feature").join(per_feature, "feature", "left")
-              .crossJoin(F.broadcast(totals))
+              .withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
               .fillna(0.0, subset=["between", "S", "Q"]))
     ssb = F.col("between") - F.col("S") * F.col("S") / F.col("n")
     ssw = F.col("Q") - F.col("between")

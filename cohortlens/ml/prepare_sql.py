@@ -37,7 +37,7 @@ SELECT DISTINCT device_id, {_UNIT_HASH.format(seed=10)} < 0.1 AS is_validation F
 """
 
 STRATIFIED_FOLDS = f"""
-SELECT device_id, CAST((row_number() OVER (PARTITION BY "group" ORDER BY h, device_id) - 1) % 10 AS INTEGER) AS fold
+SELECT device_id, CAST((row_number() OVER (ORDER BY "group", h, device_id) - 1) % 10 AS INTEGER) AS fold
 FROM (SELECT DISTINCT device_id, "group", {_UNIT_HASH.format(seed=1024)} AS h FROM gender_age_train)
 """
 
