@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.ml import linear, metrics, prepare, tuning
+from cohortlens.ml import linear, metrics, predictions, prepare, tuning
 from cohortlens.operators import (activity, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
                                   token_merge, tokens, wide)
 from cohortlens.session import work_path
@@ -252,6 +252,11 @@ def prediction_log_loss(spark: SparkSession, base: str) -> DataFrame:
     return metrics.prediction_log_loss(t.model_predictions, t.train)
 
 
+def blend_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Mean class probabilities per device over the stored model runs that predicted it."""
+    return predictions.blend_predictions(_t(spark, base).model_predictions)
+
+
 def holdout_split(spark: SparkSession, base: str, validation_share: float = 0.1, seed: int = 10) -> DataFrame:
     return prepare.holdout_split(_t(spark, base).train, validation_share, seed)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortlens import jobs
-from cohortlens.ml import metrics_sql, prepare_sql
+from cohortlens.ml import metrics_sql, predictions_sql, prepare_sql
 from cohortlens.operators import (activity_sql, events_sql, labels_sql, localize_sql, phones_sql, reports_sql,
                                   spatial_sql, tokens_sql, wide_sql)
 from cohortlens.sources import load_sql
@@ -56,6 +56,7 @@ CASES = {
     "anova_scores": prepare_sql.ANOVA_SCORES,
     "select_top_features": prepare_sql.SELECT_TOP_FEATURES,
     "prediction_log_loss": metrics_sql.PREDICTION_LOG_LOSS,
+    "blend_predictions": predictions_sql.BLEND_PREDICTIONS,
     "wide_features": wide_sql.WIDE_FEATURES,
     "load_raw_tables": load_sql.LOAD_RAW_TABLES,
     "load_with_quarantine": load_sql.LOAD_WITH_QUARANTINE,
