@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.ml import linear, metrics, predictions, prepare, tuning
+from cohortlens.ml import linear, metrics, net_tuning as net_cv, predictions, prepare, tuning
 from cohortlens.operators import (activity, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
                                   token_merge, tokens, wide)
 from cohortlens.session import work_path
@@ -389,3 +389,12 @@ def fold_loss_history(spark: SparkSession, base: str, penalty: float = 3.0) -> D
     rows = tuning.labelled_rows(toks, vocab, t.train, 7, 0)
     hist = tuning.cross_validate(rows, n_features, [penalty], 7)
     return hist.select("fold", "round", "train_loss", "valid_loss", "best")
+
+
+def net_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Mean 7-fold validation class loss of the multi-task network for each dropout rate.
+
+    Also writes the per-fold, per-epoch loss table; the best rate is the one to refit.
+    """
+    t = _t(spark, base)
+    return net_cv.run_net_tuning(spark, token_features(spark, base), t.train, work_path(spark, "net-tuning"))
