@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cohortlens.session import checkpoint_root
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -32,7 +31,20 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert(batch: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS,
+def _buckets_path(path: str) -> str:
+    # Names starting with "_" and without "=" are skipped by Parquet readers of the table.
+    return path.rstrip("/") + "/_buckets"
+
+
+def table_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count recorded with a keyed table, or None before its first write."""
+    try:
+        return int(spark.read.text(_buckets_path(path)).first()[0])
+    except AnalysisException:
+        return None
+
+
+def upsert(batch: DataFrame, path: str, keys: list[str], buckets: int | None = None,
            bucket_keys: list[str] | None = None,
            rebuild: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` by ``keys``.
@@ -40,14 +52,18 @@ def upsert(batch: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_
     ``bucket_keys`` (default ``keys``) choose the bucket; rows that must be rebuilt together
     (all events of a device, say) share a bucket by sharing these keys. ``rebuild(old,
     new)`` returns the new content of the touched buckets; by default batch rows replace the
-    stored rows with the same keys. The list of touched buckets is bounded by ``buckets``.
+    stored rows with the same keys. The list of touched buckets is bounded by ``buckets``,
+    which defaults to ``spark.sql.shuffle.partitions`` at the table's first write; later
+    writes keep the count the table already has.
     """
     spark = batch.sparkSession
+    old = read_keyed(spark, path)
+    if buckets is None:
+        buckets = table_buckets(spark, path) or int(spark.conf.get("spark.sql.shuffle.partitions"))
     new = batch.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
     touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    old = read_keyed(spark, path)
     if old is not None:
         old = old.where(F.col(BUCKET).isin(touched))
     if rebuild is not None:
@@ -61,6 +77,9 @@ def upsert(batch: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+    if old is None:
+        spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
+            _buckets_path(path))
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
