@@ -68,11 +68,13 @@ def anova_scores(tokens: DataFrame, labelled: DataFrame, vocabulary: DataFrame)
 
     ``labelled``: ``(device_id, label)``, one row per device. A device lacking a feature has
     value 0. Per-class sums of x and x^2 are aggregated by ``(feature, label)``; the class
-    sizes (at most a few dozen rows) and the one-row totals are broadcast.
+    sizes (at most a few dozen rows) are broadcast, and the two totals are read as scalars.
     """
     lab = labelled.select("device_id", "label")
-    sizes = class_sizes(lab)
-    totals = sizes.agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("k")).withColumn("_one", F.lit(1))
+    everything = Window.partitionBy()
+    # One row per class: each carries the totals, so no separate totals row is joined.
+    sizes = class_sizes(lab).select("label", "n_c", F.sum("n_c").over(everything).alias("n"),
+                                    F.count(F.lit(1)).over(everything).alias("k"))
     per_class = (tokens.join(lab, "device_id")
                  .groupBy("feature", "label")
                  .agg(F.sum("value").alias("s_c"), F.sum(F.col("value") * F.col("value")).alias("q_c")))
@@ -80,8 +82,9 @@ def anova_scores(tokens: DataFrame, labelled: DataFrame, vocabulary: DataFrame)
                    .groupBy("feature")
                    .agg(F.sum(F.col("s_c") * F.col("s_c") / F.col("n_c")).alias("between"),
                         F.sum("s_c").alias("S"), F.sum("q_c").alias("Q")))
+    totals = sizes.agg(F.first("n").alias("n"), F.first("k").alias("k")).first()
     scored = (vocabulary.select("feature").join(per_feature, "feature", "left")
-              .withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
+              .withColumn("n", F.lit(totals["n"])).withColumn("k", F.lit(totals["k"]))
               .fillna(0.0, subset=["between", "S", "Q"]))
     ssb = F.col("between") - F.col("S") * F.col("S") / F.col("n")
     ssw = F.col("Q") - F.col("between")

@@ -72,12 +72,9 @@ def device_coverage(devices: DataFrame, phones: DataFrame, located: DataFrame,
 
 def _profile(name: str, df: DataFrame) -> DataFrame:
     """rows, repeated_rows and null_<column> of one table, as ``(table_name, check, count)``."""
-    aggs = [F.count(F.lit(1)).alias("rows")] + [
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*df.columns)).alias("_d")] + [
         F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns]
-    base = df.agg(*aggs).withColumn("_one", F.lit(1))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_d")).withColumn("_one", F.lit(1))
-    wide = (base.join(distinct_rows, "_one").withColumn("repeated_rows", F.col("rows") - F.col("_d"))
-            .drop("_d", "_one"))
+    wide = df.agg(*aggs).withColumn("repeated_rows", F.col("rows") - F.col("_d")).drop("_d")
     checks = ["rows", "repeated_rows"] + [f"null_{c}" for c in df.columns]
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("count"))
                                 for c in checks]))
@@ -134,8 +131,9 @@ def validate_submissions(predictions: DataFrame, train: DataFrame, test: DataFra
         F.count_if(F.col("_n") > 1).alias("repeated_devices"),
         F.count_if(F.col("_test").isNull() & F.col("_train").isNull()).alias("unknown_devices"),
         F.count_if(F.col("_test").isNotNull()).alias("_covered"))
-    n_test = listed_test.agg(F.count(F.lit(1)).alias("_ntest")).withColumn("_one", F.lit(1))
-    j = rows.join(dev_stats, "run_name").withColumn("_one", F.lit(1)).join(F.broadcast(n_test), "_one")
+    # One number: the size of the test list.
+    n_test = listed_test.count()
+    j = rows.join(dev_stats, "run_name").withColumn("_ntest", F.lit(n_test))
     out = j.select("run_name", "rows", "repeated_devices",
                    (F.col("_ntest") - F.col("_covered")).alias("missing_test"),
                    "unknown_devices", "bad_sum", "out_of_range")
