@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.ml import linear, metrics, net_tuning as net_cv, predictions, prepare, tuning
+from cohortlens.ml import forest, linear, metrics, net_tuning as net_cv, predictions, prepare, tuning
 from cohortlens.operators import (activity, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
                                   token_merge, tokens, wide)
 from cohortlens.session import work_path
@@ -398,3 +398,9 @@ def net_tuning(spark: SparkSession, base: str) -> DataFrame:
     """
     t = _t(spark, base)
     return net_cv.run_net_tuning(spark, token_features(spark, base), t.train, work_path(spark, "net-tuning"))
+
+
+def forest_holdout_loss(spark: SparkSession, base: str, trees: int = 200, depth: int = 12) -> DataFrame:
+    """Holdout log loss of a random forest on the dense features, beside the class-share loss."""
+    t = _t(spark, base)
+    return forest.forest_holdout(wide_features(spark, base), t.train, trees, depth)
