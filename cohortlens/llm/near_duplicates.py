@@ -206,7 +206,7 @@ def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     name = free_name(docs, "component")
     groups = duplicate_groups(docs.where("doc_id is not null"), "doc_id", n, percent)
-    gone = groups.groupBy(F.col("id").alias(name)).agg(F.min(F.col("component_id") <> F.col("id")).alias("later"))
+    gone = groups.groupBy(F.col("id").alias(name)).agg(F.min(F.col("component_id") != F.col("id")).alias("later"))
     return docs.join(gone.where("later").select(name), F.col("doc_id") == F.col(name), "left_anti")
 
 
