@@ -54,6 +54,15 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _leading_axes(rows: np.ndarray, seed: int = 3) -> np.ndarray:
+    """The strongest right singular vectors, by subspace iteration from random ones."""
+    axes = np.random.default_rng(seed).standard_normal((rows.shape[1], DIMENSIONS + 16)).astype(np.float32)
+    for _ in range(6):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turn = np.linalg.svd((rows @ axes).T @ (rows @ axes))
+    return np.ascontiguousarray((axes @ turn.T)[:, :DIMENSIONS])
+
+
 def fit_neighbours(sample: DataFrame) -> Neighbours:
     """The latent space and vectors of a bounded sample with ``text`` and ``label`` (0 or 1)."""
 
@@ -69,8 +78,7 @@ def fit_neighbours(sample: DataFrame) -> Neighbours:
     weights = 1 / (matrix.std(axis=0) + 0.01)
     weights[TERMS:] *= MARK_WEIGHT
     weighted = matrix * weights
-    _, basis = np.linalg.eigh(weighted.T @ weighted)
-    projection = np.ascontiguousarray(basis[:, ::-1][:, :DIMENSIONS])
+    projection = _leading_axes(weighted)
     return Neighbours(weights, projection, _unit(weighted @ projection), rows["label"].to_numpy(dtype=np.float32))
 
 
