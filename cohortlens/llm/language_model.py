@@ -107,9 +107,9 @@ def context_counts(docs: DataFrame, words: list[bytes]) -> np.ndarray:
         yield pd.DataFrame({"cell": used, "n": cells[used]})
 
     rows = (docs.select("text").mapInPandas(count, "cell int, n long").groupBy("cell")
-            .agg(F.sum("n").alias("n")).toPandas())
+            .agg(F.sum("n").alias("n")).toArrow())
     out = np.zeros((CONTEXTS + ENDINGS) * width, dtype=np.int64)
-    out[rows["cell"]] = rows["n"]
+    out[rows["cell"].to_numpy()] = rows["n"].to_numpy()
     return out.reshape(-1, width)
 
 
@@ -160,18 +160,18 @@ def _own_share(n, tokens, types):
 
 def fit(docs: DataFrame, counts: DataFrame) -> Restaurants:
     """Learn from the texts of ``docs`` and their stored :func:`word_counts`."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
-    words = [bytes(r.word) for r in top]
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    words, word_n = top["word"].to_pylist(), top["n"].to_numpy()
     size = counts.agg(F.sum("n").alias("tokens"), F.count("n").alias("types")).first()
     ending_tokens, ending_types = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for r in (counts.groupBy(_ending_column(F.col("word")).alias("ending"))
               .agg(F.sum("n").alias("tokens"), F.count("n").alias("types")).collect()):
         ending_tokens[r.ending], ending_types[r.ending] = r.tokens, r.types
-    for r, word in zip(top[:DISHES], words):  # dishes of their own
-        ending_tokens[_ending(word)] -= r.n
+    for n, word in zip(word_n[:DISHES], words):  # dishes of their own
+        ending_tokens[_ending(word)] -= n
         ending_types[_ending(word)] -= 1
     log_predicted = np.log10(sample_predictions(context_counts(docs, words))).astype(np.float32)
-    return Restaurants(words, np.array([r.n for r in top], dtype=np.float64), size.tokens or 0, size.types,
+    return Restaurants(words, word_n.astype(np.float64), size.tokens or 0, size.types,
                        ending_tokens, ending_types, log_predicted)
 
 
