@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from cohortlens.llm.components import components
 from cohortlens.llm.corpus import free_name, lower_words, read_corpus, stored
 from cohortlens.llm.signature_tree import linked_groups
+from cohortlens.llm.url_filter import bloom_level, key_hashes, passes_level
 
-TREE_SETS = 1_500
+TREE_SETS = 4_000
+FILTERED_IDS = 10_000_000  # candidate ids whose Bloom filter (12 MB) is broadcast
 _CLASS = 1.5  # sets up to this many times larger are cut alike
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -147,6 +149,19 @@ def _trees(groups: DataFrame, percent: int) -> DataFrame:
     return small.union(spread)
 
 
+def _probable(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts whose id may be wanted, so that the join moves few others.
+
+    Beyond ``FILTERED_IDS`` wanted ids all texts are joined, with the same result.
+    """
+    count = wanted.count()
+    if not 0 < count <= FILTERED_IDS:
+        return texts
+    first, second = key_hashes(F.col("id"))
+    level = bloom_level(wanted.select(first.alias("first"), second.alias("second")), count, 0)
+    return texts.where(passes_level(texts.sparkSession.sparkContext.broadcast(level))(first, second))
+
+
 def duplicate_groups(docs: DataFrame, id_col: str, n: int = 5, percent: int = 80) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of every document.
 
@@ -172,8 +187,8 @@ def duplicate_groups(docs: DataFrame, id_col: str, n: int = 5, percent: int = 80
                         if _digest(s := shingler.elements(text)) == name]
                 yield pd.DataFrame(made, columns=["name", "elements"])
 
-    texts = (docs.select(F.col(id_col).alias("id"), "text").join(stand_ins.select("id", "name"), "id")
-             .select("name", "text"))
+    texts = (_probable(docs.select(F.col(id_col).alias("id"), "text"), stand_ins)
+             .join(stand_ins.select("id", "name"), "id").select("name", "text"))
     members = stored(texts.mapInPandas(elements, "name long, elements binary"), "candidate-elements")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:

@@ -43,7 +43,7 @@ def address_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
     return F.array_sort(keys, lambda a, b: F.length(b) - F.length(a))
 
 
-def _hashes(key: Column) -> tuple[Column, Column]:
+def key_hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(key, F.lit("second"))
 
 
@@ -63,7 +63,7 @@ def _has(level: Level, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return out
 
 
-def _level(keys: DataFrame, count: int, depth: int) -> Level:
+def bloom_level(keys: DataFrame, count: int, depth: int) -> Level:
     """One filter over ``first`` and ``second`` hashes, OR-ed together on the executors."""
     bits = 64 * (count * BITS_PER_KEY // 64 + 1)
 
@@ -83,7 +83,7 @@ def _level(keys: DataFrame, count: int, depth: int) -> Level:
     return depth, bits, words
 
 
-def _passes(level: Broadcast):
+def passes_level(level: Broadcast):
     """Whether one filter lets a key through, as a function of its two hashes."""
 
     @F.pandas_udf("boolean")
@@ -96,12 +96,12 @@ def _passes(level: Broadcast):
 def build_cascade(universe: DataFrame, listed: Column) -> list[Level]:
     """Filters that tell exactly which keys of ``universe`` (distinct ``key``) are listed."""
     sc = universe.sparkSession.sparkContext
-    first, second = _hashes(F.col("key"))
+    first, second = key_hashes(F.col("key"))
     keys = stored(universe.select(first.alias("first"), second.alias("second"), listed.alias("listed")), "url-keys")
     inside, outside, levels = keys.where("listed"), keys.where("not listed"), []
     while count := inside.count():
-        levels.append(_level(inside, count, len(levels)))
-        confused = _passes(sc.broadcast(levels[-1]))
+        levels.append(bloom_level(inside, count, len(levels)))
+        confused = passes_level(sc.broadcast(levels[-1]))
         inside, outside = stored(outside.where(confused("first", "second")), "url-confused"), inside
     return levels
 
@@ -154,12 +154,12 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], unwanted: list[str]) -
     def blocks(first: pd.Series, second: pd.Series) -> pd.Series:
         return pd.Series(is_listed(block_filters.value, first.to_numpy(), second.to_numpy()))
 
-    place = fitting(F.transform("keys", lambda k: _hashes(k)[0]), F.transform("keys", lambda k: _hashes(k)[1]))
+    place = fitting(F.transform("keys", lambda k: key_hashes(k)[0]), F.transform("keys", lambda k: key_hashes(k)[1]))
     found = pages.withColumn("keys", keys).withColumn("place", place).withColumn(
         "rule", F.when(F.col("place") > 0, F.try_element_at("keys", F.col("place"))))
     decisive = F.coalesce("rule", "host")
     return found.select("page_id", "host", "path", "rule",
-                        F.when(blocks(*_hashes(decisive)), "block").otherwise("allow").alias("verdict"))
+                        F.when(blocks(*key_hashes(decisive)), "block").otherwise("allow").alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
