@@ -95,7 +95,8 @@ def _sets(docs: DataFrame, id_col: str, n: int, percent: int) -> DataFrame:
             for lo in range(0, len(batch), 1_000):
                 part = batch.iloc[lo:lo + 1_000]
                 sets = [shingler.elements(t) for t in part["text"]]
-                yield pd.DataFrame({"id": part[id_col].to_numpy(), "name": [_digest(s) if len(s) else None for s in sets],
+                names = pd.array([_digest(s) if len(s) else None for s in sets], dtype="Int64")  # no rounding
+                yield pd.DataFrame({"id": part[id_col].to_numpy(), "name": names,
                                     "size": [len(s) for s in sets],
                                     "keys": [part_keys(s, percent) if len(s) else None for s in sets]})
 
