@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 Every function reads the tables it needs with their declared schemas and returns a lazy
-DataFrame; nothing is collected. Writers in ``cohortlens.sources.writers`` store the results.
+DataFrame. Jobs with a ``dest`` folder store their tables there (a rerun replaces them), or under the
+session's shared work folder without one, and return the stored rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from cohortlens.operators import (activity, events as ev_ops, labels, localize,
 from cohortlens.session import work_path
 from cohortlens.sources import load
 from cohortlens.sources.tables import Tables, table_path
+from cohortlens.sources.writers import write_table
 from cohortlens.streaming import streams
 
 
@@ -57,9 +59,12 @@ def orphan_app_events(spark: SparkSession, base: str) -> DataFrame:
     return ev_ops.orphan_app_events(t.app_events, t.events)
 
 
-def dedup_device_events(spark: SparkSession, base: str) -> DataFrame:
-    """The clean event log: distinct events inside the collection span."""
-    return ev_ops.split_by_span(_t(spark, base).events)[0]
+def dedup_device_events(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """The clean event log: distinct events inside the collection span. The others go to a quarantine."""
+    dest = dest or work_path(spark, "events")
+    clean, outside = ev_ops.split_by_span(_t(spark, base).events)
+    write_table(outside, dest, "device_events_quarantine")
+    return write_table(clean, dest, "device_events")
 
 
 def hourly_event_volume(spark: SparkSession, base: str) -> DataFrame:
@@ -69,9 +74,10 @@ def hourly_event_volume(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- labels ---------------------------------------------------------------------------------
 
-def clean_label_categories(spark: SparkSession, base: str) -> DataFrame:
+def clean_label_categories(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
     """Category names without commas and double quotes."""
-    return labels.clean_categories(_t(spark, base).label_categories)
+    return write_table(labels.clean_categories(_t(spark, base).label_categories),
+                       dest or work_path(spark, "labels"), "label_categories")
 
 
 def label_app_events(spark: SparkSession, base: str) -> DataFrame:
@@ -142,12 +148,16 @@ def device_labels(spark: SparkSession, base: str) -> DataFrame:
     return tokens.device_labels(tokens.device_apps(t.events, t.app_events), t.app_labels)
 
 
-def token_features(spark: SparkSession, base: str) -> DataFrame:
-    """Brand, model, app and label tokens of train, test and event-only devices."""
+def token_features(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Brand, model, app and label tokens of train, test and event-only devices.
+
+    The table is built and stored once; whatever is derived from it reads the stored rows.
+    """
     t = _t(spark, base)
     devices = activity.listed_devices(t.train, t.test)
-    return tokens.token_features(devices, phones.first_phone_per_device(t.phones), t.events,
+    rows = tokens.token_features(devices, phones.first_phone_per_device(t.phones), t.events,
                                  t.app_events, t.app_labels)
+    return write_table(rows, dest or work_path(spark, "tokens"), "token_features")
 
 
 def feature_vocabulary(spark: SparkSession, base: str) -> DataFrame:
@@ -182,10 +192,11 @@ def device_home_zone(spark: SparkSession, base: str) -> DataFrame:
     return localize.device_home_zone(t.events, t.polygons)
 
 
-def localize_events(spark: SparkSession, base: str) -> DataFrame:
+def localize_events(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
     """Every distinct event with its time zone and local hour."""
     t = _t(spark, base)
-    return localize.localize_events(t.events, t.polygons, t.offsets)
+    return write_table(localize.localize_events(t.events, t.polygons, t.offsets),
+                       dest or work_path(spark, "localized"), "localized_events")
 
 
 def localize_events_iana(spark: SparkSession, base: str) -> DataFrame:
@@ -218,11 +229,12 @@ def device_coverage(spark: SparkSession, base: str) -> DataFrame:
                                    located, t.app_events)
 
 
-def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
+def data_quality_report(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
     t = _t(spark, base)
     names = ["device_events", "app_events", "app_labels", "label_categories",
              "phone_brand_device_model", "gender_age_train", "gender_age_test"]
-    return reports.data_quality_report({n: getattr(t, n) for n in names})
+    return write_table(reports.data_quality_report({n: getattr(t, n) for n in names}),
+                       dest or work_path(spark, "quality"), "data_quality_report")
 
 
 def validate_submissions(spark: SparkSession, base: str) -> DataFrame:

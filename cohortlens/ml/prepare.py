@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.targets import class_index, gender_flag, log_age, one_hot
@@ -63,6 +63,12 @@ def class_sizes(labelled: DataFrame, label: str = "label") -> DataFrame:
     return labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
 
 
+def _in_order(key: str, value: Column) -> Column:
+    """Sum of a few values in the order of ``key``, so equal inputs give equal bits in every run."""
+    terms = F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), value.alias("v"))))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["v"])
+
+
 def anova_scores(tokens: DataFrame, labelled: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One-way ANOVA F of every vocabulary feature against the class of labelled devices.
 
@@ -80,7 +86,7 @@ def anova_scores(tokens: DataFrame, labelled: DataFrame, vocabulary: DataFrame)
                  .agg(F.sum("value").alias("s_c"), F.sum(F.col("value") * F.col("value")).alias("q_c")))
     per_feature = (per_class.join(F.broadcast(sizes), "label")
                    .groupBy("feature")
-                   .agg(F.sum(F.col("s_c") * F.col("s_c") / F.col("n_c")).alias("between"),
+                   .agg(_in_order("label", F.col("s_c") * F.col("s_c") / F.col("n_c")).alias("between"),
                         F.sum("s_c").alias("S"), F.sum("q_c").alias("Q")))
     totals = sizes.agg(F.first("n").alias("n"), F.first("k").alias("k")).first()
     scored = (vocabulary.select("feature").join(per_feature, "feature", "left")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.time import hour_start
+
 EVENT_COLUMNS = ["event_id", "device_id", "timestamp", "longitude", "latitude"]
 APP_EVENT_COLUMNS = ["event_id", "app_id", "is_installed", "is_active"]
 
@@ -81,5 +83,5 @@ def device_event_history(events: DataFrame, app_events: DataFrame, device_id: st
 def hourly_event_volume(events: DataFrame) -> DataFrame:
     """Distinct events and devices per calendar hour of the stored timestamp."""
     once = distinct_events(events)
-    return (once.groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start"))
+    return (once.groupBy(hour_start(F.col("timestamp")).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("device_id").alias("devices")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlens.functions.time import hour_start
 from cohortlens.functions.time import hour_counts
 from cohortlens.operators.events import EVENT_COLUMNS, distinct_events
 from cohortlens.operators.localize import NO_ZONE, with_local_hour
@@ -70,7 +71,7 @@ def stream_hourly_volume(spark: SparkSession, source: str, out: str, checkpoint:
     hour, so the join is small).
     """
     use_rocksdb_state(spark)
-    hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start")
+    hour = hour_start(F.col("timestamp")).alias("window_start")
     ev = event_stream(spark, source, max_files)
     events = (ev.dropDuplicates(["event_id"]).groupBy(hour).agg(F.count(F.lit(1)).alias("events")))
     devices = (ev.where(F.col("device_id").isNotNull()).select(hour, "device_id").dropDuplicates()
@@ -130,7 +131,8 @@ def stream_app_events_ingest(spark: SparkSession, source: str, out: str, checkpo
     checkpoint_root(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("_p", problems(batch))
+        marked = batch.withColumn("_p", F.filter(problems(batch), lambda p: p["column_name"].isin(
+            "is_installed", "is_active")))
         # Split once and materialise, so both writes see the same rows.
         checked = marked.checkpoint(eager=True)
         write_batch(typed(checked.where(F.size("_p") == 0).drop("_p")), good_path, batch_id)
