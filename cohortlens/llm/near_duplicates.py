@@ -67,8 +67,8 @@ def _digest(elements: np.ndarray) -> int:
 def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts; two sets with the given similarity have a key in common.
 
-    Sets of sizes x and y differ in at most ``(100-p)/(100+p) * (x+y)`` elements. One more
-    part than that leaves one without a difference. Sizes are in classes cut alike; a set near
+    Sets of sizes x and y differ in at most ``(100-p)/(100+p) * (x+y)`` elements. More
+    parts than that leave one without a difference. Sizes are in classes cut alike; a set near
     the top of its class is also cut like the next one.
     """
     size = len(elements)
@@ -76,13 +76,17 @@ def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     out = []
     for c in {first, int(np.log(size * 100 / percent) / np.log(_CLASS) + 1e-6)}:
         top = int(_CLASS ** (c + 1)) + 1
-        parts = (100 - percent) * 2 * top // (100 + percent) + 1
+        parts = (100 - percent) * 2 * top // (100 + percent) * 11 // 10 + 2
         at = ((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # ascending, as elements are
         used, starts = np.unique(at, return_index=True)
-        # Elements of a part are summed after mixing; parts without elements agree as well.
+        # Elements of a part are summed after mixing.
         sums = np.zeros(parts, dtype=np.uint64)
         sums[used.astype(np.int64)] = np.add.reduceat(_mix(elements), starts)
-        out.append(_mix(sums + np.arange(parts, dtype=np.uint64) * _C + np.full(parts, c, dtype=np.uint64) * _B))
+        keys = _mix(sums + np.arange(parts, dtype=np.uint64) * _C + np.full(parts, c, dtype=np.uint64) * _B)
+        # A similar set cannot differ in more parts than this. Only if the set fills no more could
+        # the two agree in nothing but empty parts, which then need keys as well.
+        differing = int((100 - percent) * (size + min(size * 100 / percent, top)) / (100 + percent) + 1e-6)
+        out.append(keys if len(used) <= differing else keys[used.astype(np.int64)])
     return np.concatenate(out).view(np.int64)
 
 
