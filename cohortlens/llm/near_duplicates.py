@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from cohortlens.llm.signature_tree import linked_groups
 from cohortlens.llm.url_filter import bloom_level, key_hashes, passes_level
 
 TREE_SETS = 4_000
+KEYS_AT_ONCE = 2_000_000  # part keys that a task sorts at a time
 FILTERED_IDS = 10_000_000  # candidate ids whose Bloom filter (12 MB) is broadcast
 _CLASS = 1.5  # sets up to this many times larger are cut alike
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
@@ -109,12 +111,67 @@ def _sets(docs: DataFrame, id_col: str, n: int, percent: int) -> DataFrame:
         describe, f"id {kind}, name long, size long, keys array<long>"), "shingle-sets")
 
 
+def shared_keys(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
+    """Distinct keys, ascending, each with its smallest name, and links from its other names to that one."""
+    order = np.argsort(keys)
+    keys, names = keys[order], names[order]
+    first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    starts = np.flatnonzero(first)
+    least = np.minimum.reduceat(names, starts) if len(starts) else names
+    hubs = np.repeat(least, np.diff(np.append(starts, len(keys))))
+    apart = names != hubs
+    return keys[first], least, pd.DataFrame({"a": names[apart], "b": hubs[apart]}).drop_duplicates()
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
-    """``(node, root)``: sets that share a part, directly or through others."""
-    keys = sets.where("name is not null").select(F.explode("keys").alias("key"), "name")
-    hubs = keys.groupBy("key").agg(F.min("name").alias("hub"), F.max("name").alias("other")).where("hub <> other")
-    return components(keys.join(hubs.select("key", "hub"), "key").select(F.col("name").alias("a"),
-                                                                         F.col("hub").alias("b")))
+    """``(node, root)``: sets that share a part, directly or through others.
+
+    Every task links the sets that meet in it and passes each key on once, so the key of a large
+    group is no heavier than others. Tasks that own a range of keys link the rest.
+    """
+    keyed = sets.where("name is not null").select("name", "keys")
+    least_parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(least_parts, (keyed.agg(F.sum(F.size("keys"))).first()[0] or 0) // KEYS_AT_ONCE)
+
+    def deal(keys: list[np.ndarray], names: list[np.ndarray]) -> pd.DataFrame:
+        keys, names, links = shared_keys(np.concatenate(keys), np.concatenate(names))
+        place = keys.view(np.uint64) ^ np.uint64(1 << 63)  # ascending, as keys are
+        owners, starts = np.unique((place >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+        cuts = np.append(starts, len(keys))
+        rows = [(int(owner), False, keys[lo:hi].tobytes(), names[lo:hi].tobytes())
+                for owner, lo, hi in zip(owners, cuts, cuts[1:])]
+        rows.append((TaskContext.get().partitionId() % parts, True, links["a"].to_numpy().tobytes(),
+                     links["b"].to_numpy().tobytes()))
+        return pd.DataFrame(rows, columns=["owner", "linked", "a", "b"])
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, names, held = [], [], 0
+        for batch in batches:
+            for name, own in zip(batch["name"], batch["keys"]):
+                keys.append(own)
+                names.append(np.full(len(own), name, dtype=np.int64))
+                held += len(own)
+                if held >= KEYS_AT_ONCE:
+                    yield deal(keys, names)
+                    keys, names, held = [], [], 0
+        if held:
+            yield deal(keys, names)
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, names = [], []
+        for batch in batches:
+            for linked, *pair in zip(batch["linked"], batch["a"], batch["b"]):
+                a, b = (np.frombuffer(x, dtype=np.int64) for x in pair)
+                if linked:
+                    yield pd.DataFrame({"a": a, "b": b})
+                else:
+                    keys.append(a)
+                    names.append(b)
+        if keys:
+            yield shared_keys(np.concatenate(keys), np.concatenate(names))[2]
+
+    dealt = keyed.mapInPandas(meet, "owner int, linked boolean, a binary, b binary")
+    return components(dealt.repartitionById(parts, F.col("owner")).mapInPandas(link, "a long, b long"))
 
 
 def _trees(groups: DataFrame, percent: int) -> DataFrame:

@@ -66,6 +66,13 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, odd_docs):
     assert near_duplicates.duplicate_groups(odd_docs.limit(0), "doc_id").count() == 0
 
 
+def test_shared_keys_link_every_name_to_the_smallest():
+    keys, names, links = near_duplicates.shared_keys(np.array([5, -1, 5, 5, 7, -1]), np.array([3, 9, 2, 3, 4, 9]))
+    assert (keys.tolist(), names.tolist()) == ([-1, 5, 7], [9, 2, 4])
+    assert links.to_numpy().tolist() == [[3, 2]]
+    assert all(len(x) == 0 for x in near_duplicates.shared_keys(*np.zeros((2, 0), dtype=np.int64)))
+
+
 @pytest.mark.parametrize("block", [50_000_000, 300])
 def test_benchmark_search_equals_comparing_all_windows(spark, odd_docs, block):
     words = prose(1, 120).split()
