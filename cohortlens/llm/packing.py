@@ -18,6 +18,7 @@ from cohortlens.llm.encoding import encoder, read_spec
 from cohortlens.llm.packing_plan import packing_plan
 
 SEQUENCE_TOKENS = 2048
+BROADCAST_SHARES = 1_000_000  # rows of first numbers, three integers each, that every task may hold
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = 0,
@@ -72,12 +73,14 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     finds its place from its number among the pieces of its length.
     """
     spark = pieces.sparkSession
-    shares = pieces.groupBy("length", "shard").agg(F.count(F.lit(1)).alias("n"))
+    shares = stored(pieces.groupBy("length", "shard").agg(F.count(F.lit(1)).alias("n")), "length-shares")
     counts = {r.length: r.n for r in shares.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = spark.createDataFrame(packing_plan(counts, size) or [(0, 0, 0, 0, 0)],
                                  "length long, first long, last long, sequence long, offset long")
     before = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     firsts = shares.select("length", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    # Beyond the bound the pieces move to their first numbers, but are not sorted.
+    firsts = F.broadcast(firsts) if shares.count() <= BROADCAST_SHARES else firsts.hint("shuffle_hash")
     number = F.col("base") + F.col("turn")
     placed = pieces.join(firsts, ["length", "shard"]).join(F.broadcast(plan), "length").where(
         (number >= F.col("first")) & (number < F.col("last")))
