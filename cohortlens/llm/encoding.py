@@ -12,8 +12,11 @@ import numpy as np
 _WS = "\t-\r \x85\xa0  -     　"
 # The split pattern always starts a new piece at these units, so their ids can be joined.
 _UNITS = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
-CACHED_UNITS = 1_000_000  # units whose ids a task keeps; the cache starts anew beyond it
+# Units whose ids a worker keeps in the newer of two dictionaries. When it is full it becomes the
+# older one, from which units that occur again are taken back.
+CACHED_UNITS = 400_000
 _JOINED = 64
+_STOPS = frozenset(".,;:!?")
 
 
 class TextEncoder:
@@ -35,11 +38,24 @@ class TextEncoder:
                         and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space")
                         and pre.get("use_regex", True))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.newline = self._ids(["\n"])[0][0] if self.by_unit else None
+        self.stops = {s: np.array(self._ids([s])[0], dtype="<u4").tobytes() for s in _STOPS} if self.by_unit else {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _add(self, units: set[str]) -> None:
+        """Make the ids of these units known: from the older ones, from the word before a stop, or anew."""
+        again = units & self.older.keys()
+        self.known.update((u, self.older[u]) for u in again)
+        units = units - again
+        # The split pattern parts a letter or digit from the stop behind it.
+        stopped = [u for u in units if u[-1] in _STOPS and u[-2:-1].isalnum()]
+        words = {u[:-1] for u in stopped}.difference(self.known)
+        self._learn(list(units.difference(stopped) | words))
+        self.known.update((u, self.known[u[:-1]] + self.stops[u[-1]]) for u in stopped)
+
     def _learn(self, units: list[str]) -> None:
         """Encode new units, many in one text with a line break between them."""
         solid = [u for u in units if not u.isspace()]
@@ -67,10 +83,10 @@ class TextEncoder:
         for lo in range(0, len(texts), 200):
             split = [_UNITS.findall(t) for t in texts[lo:lo + 200]]
             if len(self.known) > CACHED_UNITS:
-                self.known.clear()
+                self.known, self.older = {}, self.known
             new = set().union(*split).difference(self.known)
             if new:
-                self._learn(list(new))
+                self._add(new)
             get = self.known.__getitem__
             out += [b"".join(map(get, units)) for units in split]
         return out

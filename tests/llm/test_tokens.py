@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cohortlens.llm import packing, token_files
+from cohortlens.llm import encoding, packing, token_files
 from cohortlens.llm.corpus import stored
 from cohortlens.llm.encoding import TextEncoder, read_spec
 from cohortlens.llm.packing_plan import packing_plan
@@ -81,3 +81,13 @@ def test_token_files_round_trip_in_id_order(spark, odd_docs, plain):
     assert [r.start for r in rows] == [sum(len(x.ids) for x in rows[:k]) for k in range(len(rows))]
     sums = {(r.start, r.ids_crc32) for r in token_files.id_checksums(token_files.read_token_files(spark, path)).collect()}
     assert sums == {(r.start, zlib.crc32(as_bytes(r.ids))) for r in rows}
+
+
+def test_small_cache_and_stops_keep_ids(monkeypatch, plain):
+    """Units encoded before a stop, or taken back from the older cache, give the ids of the whole text."""
+    monkeypatch.setattr(encoding, "CACHED_UNITS", 50)
+    tokens = TextEncoder(read_spec(VOCABULARY))
+    pick = random.Random(3)
+    texts = ["".join(pick.choice("ab é9²½中.,;:!?'\n\t ") for _ in range(pick.randrange(30))) for _ in range(3_000)]
+    whole = plain.encode_batch_fast(texts, add_special_tokens=False)
+    assert tokens.encode(texts) == [np.array(e.ids, dtype="<u4").tobytes() for e in whole]
