@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 
@@ -12,9 +14,9 @@ import numpy as np
 _WS = "\t-\r \x85\xa0  -     　"
 # The split pattern always starts a new piece at these units, so their ids can be joined.
 _UNITS = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
-# Units whose ids a worker keeps in the newer of two dictionaries. When it is full it becomes the
-# older one, from which units that occur again are taken back.
-CACHED_UNITS = 400_000
+# Units whose ids a worker keeps. Frequent words are met early, so a full cache drops its later half,
+# and an idle worker keeps only a fifth.
+CACHED_UNITS = 500_000
 _JOINED = 64
 _STOPS = frozenset(".,;:!?")
 
@@ -38,7 +40,6 @@ class TextEncoder:
                         and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space")
                         and pre.get("use_regex", True))
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         self.newline = self._ids(["\n"])[0][0] if self.by_unit else None
         self.stops = {s: np.array(self._ids([s])[0], dtype="<u4").tobytes() for s in _STOPS} if self.by_unit else {}
 
@@ -46,10 +47,7 @@ class TextEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _add(self, units: set[str]) -> None:
-        """Make the ids of these units known: from the older ones, from the word before a stop, or anew."""
-        again = units & self.older.keys()
-        self.known.update((u, self.older[u]) for u in again)
-        units = units - again
+        """Make the ids of these units known. A unit that ends in a stop has those of its word and of the stop."""
         # The split pattern parts a letter or digit from the stop behind it.
         stopped = [u for u in units if u[-1] in _STOPS and u[-2:-1].isalnum()]
         words = {u[:-1] for u in stopped}.difference(self.known)
@@ -74,6 +72,10 @@ class TextEncoder:
                 self.known[u] = data[4 * at:4 * end]
                 at = end + 1
 
+    def forget(self, keep: int = CACHED_UNITS // 5) -> None:
+        """Free the memory of all but the first-met units; call it at the end of a task."""
+        self.known = dict(islice(self.known.items(), keep))
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as bytes, four per id; a null text is empty."""
         texts = [t or "" for t in texts]
@@ -83,7 +85,7 @@ class TextEncoder:
         for lo in range(0, len(texts), 200):
             split = [_UNITS.findall(t) for t in texts[lo:lo + 200]]
             if len(self.known) > CACHED_UNITS:
-                self.known, self.older = {}, self.known
+                self.forget(CACHED_UNITS // 2)
             new = set().union(*split).difference(self.known)
             if new:
                 self._add(new)
@@ -97,6 +99,8 @@ _encoders: dict[int, tuple[str, TextEncoder]] = {}
 
 def encoder(spec: str) -> TextEncoder:
     """The encoder of a vocabulary, built once per Python worker."""
+    # Tasks run side by side already; threads of the library's own only hold more memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     key = hash(spec)
     if key not in _encoders:
         _encoders.clear()

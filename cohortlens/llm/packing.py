@@ -59,6 +59,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
                     flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(data))])
                     columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
+        tokens.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, shard long, turn long"

@@ -49,6 +49,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     [rows.column(0), pa.array(at + offsets[:-1]), pa.array(sizes), ids],
                     names=["doc_id", "part_start", "n_tokens", "ids"])
                 at += int(offsets[-1])
+        tokens.forget()
 
     tie = F.xxhash64("text")
     kind = docs.schema["doc_id"].dataType.simpleString()

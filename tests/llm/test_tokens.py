@@ -84,7 +84,7 @@ def test_token_files_round_trip_in_id_order(spark, odd_docs, plain):
 
 
 def test_small_cache_and_stops_keep_ids(monkeypatch, plain):
-    """Units encoded before a stop, or taken back from the older cache, give the ids of the whole text."""
+    """Units encoded before a stop, or again after the cache dropped them, give the ids of the whole text."""
     monkeypatch.setattr(encoding, "CACHED_UNITS", 50)
     tokens = TextEncoder(read_spec(VOCABULARY))
     pick = random.Random(3)
