@@ -10,10 +10,12 @@ from itertools import islice
 
 import numpy as np
 
-# White space as the byte-level split pattern sees it (Unicode White_Space).
-_WS = "\t-\r \x85\xa0  -     　"
+# White space as the byte-level split pattern sees it (Unicode White_Space), without blanks and line breaks.
+_OTHER_WS = "\t\v-\r\x85\xa0  -     　"
+_WS = " \n" + _OTHER_WS
 # The split pattern always starts a new piece at these units, so their ids can be joined.
 _UNITS = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
+_UNUSUAL = re.compile(f"[{_OTHER_WS}\0]")
 # Units whose ids a worker keeps. Frequent words are met early, so a full cache drops its later half,
 # and an idle worker keeps only a fifth.
 CACHED_UNITS = 500_000
@@ -21,6 +23,14 @@ _JOINED = 64
 _STOPS = frozenset(".,;:!?")
 
 
+def split_units(text: str) -> list[str]:
+    """The units of a text; plain string functions find them where no white space meets other white space."""
+    if (text[:1] in ("", " ", "\n") or text[-1] in " \n" or any(x in text for x in ("  ", "\n\n", " \n", "\n "))
+            or _UNUSUAL.search(text)):
+        return _UNITS.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids without special tokens.
 
@@ -83,7 +93,7 @@ class TextEncoder:
             return [np.array(ids, dtype="<u4").tobytes() for ids in self._ids(texts)]
         out = []
         for lo in range(0, len(texts), 200):
-            split = [_UNITS.findall(t) for t in texts[lo:lo + 200]]
+            split = [split_units(t) for t in texts[lo:lo + 200]]
             if len(self.known) > CACHED_UNITS:
                 self.forget(CACHED_UNITS // 2)
             new = set().union(*split).difference(self.known)
