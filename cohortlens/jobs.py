@@ -296,11 +296,18 @@ def select_top_features(spark: SparkSession, base: str, percentile: float = 23)
 
 # ---- dense features -------------------------------------------------------------------------
 
-def wide_features(spark: SparkSession, base: str) -> DataFrame:
-    """Phone codes, activity, hour counts and label activity of every train or test device."""
+def wide_features(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Phone codes, activity, hour counts and label activity of every train or test device.
+
+    Written with label counts as a map, and as flat ``train_features`` and ``test_features``.
+    """
     t = _t(spark, base)
-    return wide.wide_features(activity.listed_devices(t.train, t.test), t.train,
+    rows = wide.wide_features(activity.listed_devices(t.train, t.test), t.train,
                               phones.first_phone_per_device(t.phones), t.events, t.app_events, t.app_labels)
+    dest = dest or work_path(spark, "wide")
+    rows = write_table(rows, dest, "wide_features")
+    wide.write_wide_files(rows, f"{dest}/train_features.parquet", f"{dest}/test_features.parquet")
+    return rows
 
 
 # ---- approximate aggregates -----------------------------------------------------------------
