@@ -124,16 +124,36 @@ def test_language_falls_back_to_shorter_grams(spark):
     assert [p for p, _ in got] == ["de", "en", "und", "und", "und"] and all(0 <= s <= 1 for _, s in got)
 
 
-def test_language_model_counts_and_normalises(spark, odd_docs):
+@pytest.mark.parametrize("known", [(200_000, 1_000_000), (200_000, 5), (7, 5)])
+def test_language_model_counts_and_normalises(spark, odd_docs, known):
     counts = stored(language_model.word_counts(odd_docs), "test-words")
-    model = language_model.fit(odd_docs, counts)
-    assert np.allclose((10.0 ** model.log_predicted).sum(axis=1), 1, atol=1e-3)
+    model = language_model.fit(odd_docs, counts, *known)
     texts = [r.text for r in odd_docs.collect()]
     n = Counter(w for t in texts for w in [*lower_words(t), b""])
     total, types = sum(n.values()), len(n)
-    rows = language_model.score_texts(odd_docs, counts, model).collect()
+    if types <= known[0]:
+        own = model.known
+        weights = {(r.context, r.word): r.weight for r in model.weights.collect()}
+        kept = list(language_model._KEPT)
+        for c in (0, 1, types - 1):
+            context = np.full(types + 1, c)
+            served = np.vstack([own.served[:, kept], np.zeros(len(kept))])  # the last row is any new word
+            rest = language_model._shared_part(own.opened[context][:, [k + 1 for k in kept]], served, own)
+            seen = sum(weights.get((c, w), 0) for w in range(types))
+            assert math.isclose((rest.sum() + seen) / (language_model.STRENGTH + own.counts[c]), 1, abs_tol=1e-6)
+    rows = language_model.score_texts(odd_docs, model).collect()
     want = sorted(sum(math.log10((n[w] + 0.1) / (total + 0.1 * (types + 1))) for w in [*lower_words(t), b""]) for t in texts)
     assert np.allclose(sorted(r.base_score for r in rows), want) and all(r.n_known == r.n_tokens for r in rows)
     assert all(r.score < 0 for r in rows)
     new = spark.createDataFrame([(1, "entirely unseen words")], "doc_id long, text string")
-    assert language_model.score_texts(new, counts, model).select(F.col("n_known")).first()[0] == 1
+    assert language_model.score_texts(new, model).select(F.col("n_known")).first()[0] == 1
+
+
+@pytest.mark.parametrize("known_words", [200_000, 10])
+def test_language_model_keeps_evidence_of_rare_pairs(spark, known_words):
+    # Invented words, made up for the test; all second words end alike.
+    docs = spark.createDataFrame([(i, f"a{i}x b{i}x") for i in range(5_000)] * 2, "doc_id long, text string")
+    model = language_model.fit(docs, stored(language_model.word_counts(docs), "test-words"), known_words)
+    asked = spark.createDataFrame([(1, "a4000x b4000x"), (2, "a4000x b4001x")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(asked, model).collect()}
+    assert score[1] > score[2] + 2
