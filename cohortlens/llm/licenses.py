@@ -19,22 +19,75 @@ from cohortlens.llm.decontamination import plain_words
 
 MIN_COVERAGE = 0.8
 _MARKERS = 3
-# Usual wording of license notices.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Use of this source code is governed by a BSD-style license",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0 program": "This program is free software: you can redistribute it and/or modify it under the terms of "
-                       "the GNU General Public License as published by the Free Software Foundation",
-    "MIT": "Released under the MIT License",
-    "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                      "and associated documentation files, to deal in the Software without restriction",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "reserved": "All rights reserved",
-}
+# Words that tell licenses apart, besides numbers. They must agree wherever a notice is found.
+_TELLING = frozenset(
+    b"affero apache artistic boost bsd by cc cc0 commons eclipse european general gnu isc lesser library mit mozilla "
+    b"nc nd noderivatives noderivs noncommercial sa sharealike wtfpl zero zlib".split())
+_COMMON = frozenset([b"by", b"general", b"library", b"mit"])  # telling words that ordinary texts are full of
+
+
+def _usual_notices() -> dict[str, str]:
+    """Usual wording of license notices. A name's second word tells notices of one license apart."""
+    out = {
+        "Apache-1.1": "Licensed under the Apache License, Version 1.1",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+        "Artistic-2.0": "Licensed under the Artistic License 2.0",
+        "BSD": "Use of this source code is governed by a BSD-style license",
+        "BSD license": "Released under the BSD License",
+        "BSD clauses": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                       "provided that the following conditions are met",
+        "BSD-2-Clause": "Released under the BSD 2-Clause License",
+        "BSD-3-Clause": "Released under the BSD 3-Clause License",
+        "BSD-3-Clause endorsement": "may be used to endorse or promote products derived from this software without "
+                                    "specific prior written permission",
+        "BSL-1.0": "Distributed under the Boost Software License, Version 1.0",
+        "CC0-1.0": "Licensed under CC0 1.0",
+        "CC0-1.0 name": "Creative Commons Zero 1.0 Universal",
+        "EPL-1.0": "made available under the terms of the Eclipse Public License v1.0",
+        "EPL-1.0 version": "made available under the terms of the Eclipse Public License 1.0",
+        "EPL-2.0": "made available under the terms of the Eclipse Public License v2.0",
+        "EPL-2.0 version": "made available under the terms of the Eclipse Public License 2.0",
+        "EUPL-1.2": "Licensed under the European Union Public Licence, version 1.2",
+        "ISC": "Released under the ISC License",
+        "ISC permission": "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+                          "without fee is hereby granted",
+        "MIT": "Released under the MIT License",
+        "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                          "software and associated documentation files, to deal in the Software without restriction",
+        "MPL-1.1": "subject to the Mozilla Public License Version 1.1",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Unlicense": "This is free and unencumbered software released into the public domain",
+        "WTFPL": "Released under the WTFPL License",
+        "Zlib": "Released under the zlib License",
+        "reserved": "All rights reserved",
+    }
+    parts = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    for kind in ("BY", "BY-NC", "BY-ND", "BY-SA", "BY-NC-ND", "BY-NC-SA"):
+        long = "-".join(parts[p] for p in kind.split("-"))
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            out[f"CC-{kind}-{version}"] = f"Licensed under CC {kind} {version}"
+            out[f"CC-{kind}-{version} name"] = f"Creative Commons {long} {version}"
+            if "ND" in kind:
+                older = long.replace("NoDerivatives", "NoDerivs")
+                out[f"CC-{kind}-{version} derivs"] = f"Creative Commons {older} {version}"
+    for short, name, versions in (("GPL", "General", ("1", "2", "3")), ("LGPL", "Library General", ("2",)),
+                                  ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",))):
+        work = f"This work is licensed under the GNU {name} Public License"
+        program = ("is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   f"{name} Public License as published by the Free Software Foundation")
+        out[short], out[f"{short} program"] = work, program  # no version given
+        for v in versions:
+            full = v if "." in v else f"{v}.0"
+            out[f"{short}-{full}"] = f"{work}, version {v}"
+            out[f"{short}-{full} program"] = f"{program}, either version {v} of the License"
+    return out
+
+
+NOTICES = _usual_notices()
+
+
+def _tells(word: bytes) -> bool:
+    return word in _TELLING or word.strip(b"v").isdigit()
 
 
 def patience(a: list, b: list, at: int = 0, bt: int = 0) -> list[tuple[int, int]]:
@@ -72,15 +125,24 @@ def patience(a: list, b: list, at: int = 0, bt: int = 0) -> list[tuple[int, int]
 
 
 class Notices:
-    """Known notices, indexed by their longest words, which point out where to align."""
+    """Known notices, indexed by words that point out where to align.
+
+    A telling word must be there, so one is enough. Other notices have their longest words.
+    """
 
     def __init__(self, notices: dict[str, str]):
         self.words = {name: plain_words(text) for name, text in notices.items()}
         self.markers: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
-            for word in sorted(set(words), key=lambda w: (-len(w), w))[:_MARKERS]:
+            sure = [w for w in words if w in _TELLING and w not in _COMMON]
+            for word in sure[:1] or sorted(set(words), key=lambda w: (-len(w), w))[:_MARKERS]:
                 self.markers[word].append((name, words.index(word)))
 
+    @staticmethod
+    def _agree(words: list[bytes], notice: list[bytes], pairs: list[tuple[int, int]]) -> bool:
+        """Whether the telling words of the notice are those between the first and last aligned word."""
+        return [w for w in words[pairs[0][0]:pairs[-1][0] + 1] if _tells(w)] == [w for w in notice if _tells(w)]
+
     def find(self, text: str | None, min_coverage: float) -> list[tuple[str, float, int, int]]:
         """``(notice, coverage, first word, last word)``; of overlapping ones the fullest match."""
         words = plain_words(text)
@@ -94,7 +156,8 @@ class Notices:
                 low = max(0, place - at - slack)
                 pairs = patience(words[low:place - at + len(notice) + slack], notice, low)
                 coverage = len(pairs) / len(notice)
-                if coverage >= min_coverage and pairs[-1][0] - pairs[0][0] < len(notice) + slack:
+                if (coverage >= min_coverage and pairs[-1][0] - pairs[0][0] < len(notice) + slack
+                        and self._agree(words, notice, pairs)):
                     hits.append((len(pairs), coverage, name, pairs[0][0], pairs[-1][0]))
         best: list[tuple[str, float, int, int]] = []
         for _, coverage, name, first, last in sorted(set(hits), key=lambda h: (-h[0] * h[1], h[2], h[3])):

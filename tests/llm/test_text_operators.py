@@ -102,6 +102,21 @@ def test_license_notices_are_found_when_wrapped_or_repeated():
     assert licenses.patience(list("abcde"), list("xbcye")) == [(1, 1), (2, 2), (4, 4)]
 
 
+@pytest.mark.parametrize("text, name", [
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3", "GPL-3.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+    ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"), ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+    ("Licensed under CC BY-NC-SA 3.0", "CC-BY-NC-SA-3.0"), ("Released under the ISC License", "ISC"),
+    ("Licensed under the Apache License, Version 1.1", "Apache-1.1"), ("Released under the Other License", None),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+     "the following conditions are met", "BSD clauses")])
+def test_license_variants_are_told_apart(text, name):
+    found = licenses.Notices(licenses.NOTICES).find(f"{prose(1, 30)} {text}. {prose(2, 30)}", 0.8)
+    assert [n for n, *_ in found] == ([name] if name else [])
+
+
 def test_urls_get_the_longest_rule(spark):
     urls = ["http://a.example.net/en/1", "https://B.EXAMPLE.net/de/?q=/en/", "http://example.com/de/x#y", None, "no address",
             "ftp://x.org/fr/", "http://spam-site.com/", "http://net/", "http://net", "http://internet/", "a://b://net/"]
