@@ -46,6 +46,18 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode().translate(LOWER).split() if text else []
 
 
+def sample_of_each(docs: DataFrame, label: str, rows: int) -> DataFrame:
+    """``text`` and ``label`` of about ``rows`` documents of each label, or of all if it has fewer.
+
+    The rows are picked by a hash of the id, so a rerun picks the same ones. Rows without an id,
+    a text or a label are left out.
+    """
+    docs = docs.select("doc_id", "text", F.col(label).alias("label")).dropna()
+    sizes = docs.groupBy("label").agg(F.count("label").alias("_size"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return docs.join(F.broadcast(sizes), "label").where(share * F.col("_size") < rows).select("text", "label")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """``text`` and ``label`` of about ``rows`` labelled documents, or of all if there are fewer.
 

@@ -11,10 +11,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import id_fold, labelled_sample, read_corpus
+from cohortlens.llm.corpus import id_fold, read_corpus, sample_of_each, stored
 
-SAMPLE_ROWS = 3_000
-MIN_COUNT = 3
+SAMPLE_ROWS = 1_000  # documents of each language to learn from
+MIN_COUNT = 3  # rarer words and n-grams are left out, but not of languages with so few texts:
+FEW_TEXTS = 10
 LONGEST_GRAM = 5
 UNKNOWN = "und"
 _CACHED_WORDS = 500_000
@@ -47,6 +48,7 @@ def fit_languages(sample: DataFrame) -> LanguageModel:
             words: Counter = Counter()
             for text, label in zip(batch["text"], batch["label"]):
                 words.update((label, w) for w in _words(text))
+                counts[label, -1, ""] += 1
             for (label, word), n in words.items():
                 counts[label, 0, word] += n
                 for size in range(1, LONGEST_GRAM + 1):
@@ -54,16 +56,21 @@ def fit_languages(sample: DataFrame) -> LanguageModel:
                         counts[label, size, gram] += n
         yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["label", "size", "gram", "n"])
 
-    rows = (sample.mapInPandas(count, "label string, size int, gram string, n long")
-            .groupBy("label", "size", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT).toPandas())
+    counted = stored(sample.mapInPandas(count, "label string, size int, gram string, n long")
+                     .groupBy("label", "size", "gram").agg(F.sum("n").alias("n")), "language-counts")
+    few = counted.where((F.col("size") < 0) & (F.col("n") < FEW_TEXTS)).select("label", F.lit(True).alias("few"))
+    rows = (counted.where(F.col("size") >= 0).join(F.broadcast(few), "label", "left")
+            .where((F.col("n") >= MIN_COUNT) | F.col("few")).drop("few").toPandas())
     languages = sorted(rows["label"].unique())
     tables: list[dict[str, np.ndarray]] = []
     for size in range(LONGEST_GRAM + 1):
         own = rows[rows["size"] == size]
         grams, at = np.unique(own["gram"].to_numpy(dtype=object), return_inverse=True)
-        counts = np.full((len(grams), len(languages)), 0.1)
-        counts[at, np.searchsorted(languages, own["label"])] += own["n"]
-        tables.append(dict(zip(grams, np.log(counts / counts.sum(axis=0)))) if len(grams) else {})
+        counts = np.zeros((len(grams), len(languages)))
+        counts[at, np.searchsorted(languages, own["label"])] = own["n"]
+        total = np.maximum(counts.sum(axis=0), 1)
+        # What a language lacks weighs the same in all, however few texts one has.
+        tables.append(dict(zip(grams, np.log(counts / total + 0.1 / total.max()))) if len(grams) else {})
     return LanguageModel(languages, tables)
 
 
@@ -130,6 +137,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; ``held_out`` marks those never learned from."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "lang")
     learned = docs.where(id_fold(F.col("doc_id"), 5) != 0)
-    model = fit_languages(labelled_sample(learned, learned, "lang", SAMPLE_ROWS))
+    model = fit_languages(sample_of_each(learned, "lang", SAMPLE_ROWS))
     return docs.select("doc_id", (id_fold(F.col("doc_id"), 5) == 0).alias("held_out"),
                        language(model, spark, "text").alias("p")).select("doc_id", "held_out", "p.*")

@@ -139,6 +139,15 @@ def test_language_falls_back_to_shorter_grams(spark):
     assert [p for p, _ in got] == ["de", "en", "und", "und", "und"] and all(0 <= s <= 1 for _, s in got)
 
 
+def test_rare_languages_are_learned_from_a_large_corpus(spark, tmp_path):
+    # Invented languages, made up for the test: one has 6,000 texts, the other 6.
+    rows = [(i, prose(i, 12), "aa") for i in range(6_000)]
+    rows += [(i, f"vexu zyq wyx {i} vexu jyx", "zz") for i in range(6_000, 6_006)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = language.document_languages(spark, str(tmp_path)).collect()
+    assert all(r.lang_pred == ("aa" if r.doc_id < 6_000 else "zz") for r in got)
+
+
 @pytest.mark.parametrize("known", [(200_000, 1_000_000), (200_000, 5), (7, 5)])
 def test_language_model_counts_and_normalises(spark, odd_docs, known):
     counts = stored(language_model.word_counts(odd_docs), "test-words")
