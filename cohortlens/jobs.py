@@ -420,7 +420,8 @@ def net_tuning(spark: SparkSession, base: str) -> DataFrame:
     return net_cv.run_net_tuning(spark, token_features(spark, base), t.train, work_path(spark, "net-tuning"))
 
 
-def forest_holdout_loss(spark: SparkSession, base: str, trees: int = 200, depth: int = 12) -> DataFrame:
+def forest_holdout_loss(spark: SparkSession, base: str, trees: int = forest.FULL_TREES,
+                        depth: int = forest.FULL_DEPTH) -> DataFrame:
     """Holdout log loss of a random forest on the dense features, beside the class-share loss."""
     t = _t(spark, base)
     return forest.forest_holdout(wide_features(spark, base), t.train, trees, depth)

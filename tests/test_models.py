@@ -1,12 +1,13 @@
 """Fitted weights survive a save and load, and the forest job reports a usable loss."""
 
+import inspect
 import math
 import tempfile
 
 import numpy as np
 
 from cohortlens import jobs
-from cohortlens.ml import persist
+from cohortlens.ml import forest, persist
 from tests.conftest import data_dir
 
 
@@ -25,3 +26,11 @@ def test_forest_holdout_reports_losses(spark):
     r = row[0]
     assert r.valid_rows > 0 and r.train_rows > 0
     assert math.isfinite(r.valid_log_loss) and math.isfinite(r.share_log_loss)
+
+
+def test_forest_is_full_size_by_default_and_averages_its_groups(spark, monkeypatch):
+    defaults = inspect.signature(jobs.forest_holdout_loss).parameters
+    assert (defaults["trees"].default, defaults["depth"].default) == (2000, 30)
+    monkeypatch.setattr(forest, "TREES_AT_ONCE", 4)
+    row = jobs.forest_holdout_loss(spark, data_dir("sf0.01"), trees=10, depth=2).first()
+    assert row.trees == 10 and abs(row.valid_log_loss - row.share_log_loss) < 0.2
