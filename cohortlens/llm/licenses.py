@@ -7,6 +7,7 @@ is aligned tells how much of it the text holds, however it is wrapped or slightl
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -18,7 +19,6 @@ from cohortlens.llm.corpus import read_corpus
 from cohortlens.llm.decontamination import plain_words
 
 MIN_COVERAGE = 0.8
-_MARKERS = 3
 # Words that tell licenses apart, besides numbers. They must agree wherever a notice is found.
 _TELLING = frozenset(
     b"affero apache artistic boost bsd by cc cc0 commons eclipse european general gnu isc lesser library mit mozilla "
@@ -127,15 +127,17 @@ def patience(a: list, b: list, at: int = 0, bt: int = 0) -> list[tuple[int, int]
 class Notices:
     """Known notices, indexed by words that point out where to align.
 
-    A telling word must be there, so one is enough. Other notices have their longest words.
+    A telling word must be there, so one is enough. Other notices have their longest words, one
+    more than may be missing.
     """
 
-    def __init__(self, notices: dict[str, str]):
+    def __init__(self, notices: dict[str, str], min_coverage: float = MIN_COVERAGE):
         self.words = {name: plain_words(text) for name, text in notices.items()}
         self.markers: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
+            missing = len(words) - math.ceil(min_coverage * len(words) - 1e-9)
             sure = [w for w in words if w in _TELLING and w not in _COMMON]
-            for word in sure[:1] or sorted(set(words), key=lambda w: (-len(w), w))[:_MARKERS]:
+            for word in sure[:1] or sorted(set(words), key=lambda w: (-len(w), w))[:missing + 1]:
                 self.markers[word].append((name, words.index(word)))
 
     @staticmethod
@@ -177,7 +179,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
     known = notices or NOTICES
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = Notices(known)
+        index = Notices(known, min_coverage)
         for batch in batches:
             rows = [(k, *hit) for k, text in enumerate(batch["text"]) for hit in index.find(text, min_coverage)]
             out = pd.DataFrame(rows, columns=["row", "license", "coverage", "first_word", "last_word"])

@@ -117,6 +117,12 @@ def test_license_variants_are_told_apart(text, name):
     assert [n for n, *_ in found] == ([name] if name else [])
 
 
+def test_license_notice_is_found_without_its_longest_words():
+    text = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in the "
+            "Software without limitation")
+    assert [n for n, *_ in licenses.Notices(licenses.NOTICES).find(text, 0.8)] == ["MIT permission"]
+
+
 def test_urls_get_the_longest_rule(spark):
     urls = ["http://a.example.net/en/1", "https://B.EXAMPLE.net/de/?q=/en/", "http://example.com/de/x#y", None, "no address",
             "ftp://x.org/fr/", "http://spam-site.com/", "http://net/", "http://net", "http://internet/", "a://b://net/"]
