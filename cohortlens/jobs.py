@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.ml import boosting, forest, linear, metrics, net_tuning as net_cv, predictions, prepare, tuning
-from cohortlens.ml.matrix import device_rows
+from cohortlens.ml import forest, metrics, net_tuning as net_cv, predictions, prepare, tree_models, tuning
 from cohortlens.operators import (activity, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
                                   token_merge, tokens, wide)
 from cohortlens.session import work_path
@@ -427,23 +426,26 @@ def forest_holdout_loss(spark: SparkSession, base: str, trees: int = forest.FULL
     return forest.forest_holdout(wide_features(spark, base), t.train, trees, depth)
 
 
-def trees_holdout_loss(spark: SparkSession, base: str, max_depth: int = 6, rounds: int = 60) -> DataFrame:
+def trees_holdout_loss(spark: SparkSession, base: str, max_depth: int = 6, rounds: int = 1000) -> DataFrame:
     """Softmax boosted trees on token features: best validation loss on a seeded 10 % holdout."""
+    return tree_models.run_trees_holdout(spark, token_features(spark, base), _t(spark, base).train,
+                                         work_path(spark, "trees-holdout"), max_depth, rounds)
+
+
+def trees_depth_sweep(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Mean 7-fold validation loss of boosted trees on token features for each depth of the grid.
+
+    Also writes the loss of every depth, fold and round.
+    """
+    return tree_models.run_depth_sweep(spark, token_features(spark, base), _t(spark, base).train,
+                                       dest or work_path(spark, "trees-sweep"))
+
+
+def trees_submission(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Class probabilities of held-out and test devices by boosted trees on the dense features.
+
+    Also writes the trees, the loss of every round and the submission file.
+    """
     t = _t(spark, base)
-    toks = token_features(spark, base)
-    vocab, n_features = tuning.vocabulary(toks)
-    split = prepare.holdout_split(t.train, 0.1, 10)
-    labels = t.train.dropDuplicates(["device_id"]).select("device_id", prepare.class_index("group").alias("label"))
-    devices = labels.join(split, "device_id").select(
-        "device_id", F.col("is_validation").cast("int").alias("fold"), "label")
-    rows = device_rows(toks, vocab, devices, rows_per_partition=tuning.LINEAR_ROWS_PER_PARTITION)
-    setting = boosting.TreeSetting(max_depth=max_depth, rounds=rounds)
-    _, hist = boosting.fit_boosted(rows, n_features, [1], list(linear._log_shares(rows, [1])), setting)
-    shares = linear._log_shares(rows, [1])[0]
-    valid = rows.where(F.col("fold") == 1)
-    share_loss = valid.select(F.element_at(F.array(*[F.lit(float(-v)) for v in shares]), F.col("label") + 1)
-                              .alias("l")).agg(F.avg("l")).first()[0]
-    best = min(hist, key=lambda h: (h[3], h[1]))
-    return spark.createDataFrame(
-        [(max_depth, len(hist), best[1], best[2], best[3], float(share_loss))],
-        "max_depth int, rounds int, best_round int, train_loss double, valid_loss double, share_log_loss double")
+    return tree_models.run_trees_submission(spark, wide_features(spark, base), t.train, t.test,
+                                            dest or work_path(spark, "trees-submission"))

@@ -46,9 +46,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_own_paths: set[str] = set()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run's outputs."""
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, "cohortlens", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(root, "cohortlens", f"{name}-{uuid.uuid4().hex[:12]}")
+    _own_paths.add(path)
+    return path
+
+
+def drop_work(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that this run wrote to a ``work_path`` and no longer needs."""
+    if path not in _own_paths:
+        raise ValueError(f"not made by this run: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _own_paths.remove(path)
