@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.ml import forest, metrics, net_tuning as net_cv, predictions, prepare, tree_models, tuning
+from cohortlens.ml import forest, metrics, net_models, net_tuning as net_cv, predictions, prepare, tree_models, tuning
 from cohortlens.operators import (activity, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
                                   token_merge, tokens, wide)
 from cohortlens.session import work_path
@@ -419,11 +419,46 @@ def net_tuning(spark: SparkSession, base: str) -> DataFrame:
     return net_cv.run_net_tuning(spark, token_features(spark, base), t.train, work_path(spark, "net-tuning"))
 
 
+def net_submission(spark: SparkSession, base: str, dest: str | None = None, earlier: str | None = None) -> DataFrame:
+    """Class probabilities of held-out and test devices by the multi-task network on all tokens.
+
+    Also writes the submission file and the training state, from which a later run with ``earlier``
+    (this run's ``dest``) goes on.
+    """
+    t = _t(spark, base)
+    rows = tokens.stack_tokens(token_features(spark, base), device_local_hours(spark, base))
+    dest = dest or work_path(spark, "net-submission")
+    return net_models.run_net_submission(spark, write_table(rows, dest, "tokens"), t.train, t.test, dest, earlier)
+
+
+def net_fold_submissions(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Class probabilities by ten networks on phone tokens, each trained without one fold.
+
+    Also writes one submission file per fold.
+    """
+    t = _t(spark, base)
+    phone = phone_cross_tokens(spark, base).select(
+        "device_id", F.explode(F.array("brand_token", "model_token", "cross_token")).alias("feature"), F.lit(1.0).alias("value"))
+    dest = dest or work_path(spark, "net-folds")
+    return net_models.run_fold_submissions(spark, write_table(phone, dest, "tokens"), t.train, t.test, dest)
+
+
 def forest_holdout_loss(spark: SparkSession, base: str, trees: int = forest.FULL_TREES,
                         depth: int = forest.FULL_DEPTH) -> DataFrame:
     """Holdout log loss of a random forest on the dense features, beside the class-share loss."""
     t = _t(spark, base)
-    return forest.forest_holdout(wide_features(spark, base), t.train, trees, depth)
+    return forest.forest_holdout(wide_features(spark, base), t.train, work_path(spark, "forest-holdout"), trees, depth)
+
+
+def forest_submission(spark: SparkSession, base: str, dest: str | None = None, trees: int = forest.FULL_TREES,
+                      depth: int = forest.FULL_DEPTH) -> DataFrame:
+    """Class probabilities of held-out and test devices by a random forest on the dense features.
+
+    Also writes the forest, the validation log loss and the submission file.
+    """
+    t = _t(spark, base)
+    return forest.run_forest_submission(wide_features(spark, base), t.train, t.test,
+                                        dest or work_path(spark, "forest-submission"), trees, depth)
 
 
 def trees_holdout_loss(spark: SparkSession, base: str, max_depth: int = 6, rounds: int = 1000) -> DataFrame:
