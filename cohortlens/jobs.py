@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.ml import forest, metrics, net_models, net_tuning as net_cv, predictions, prepare, tree_models, tuning
-from cohortlens.operators import (activity, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
+from cohortlens.ml import blending, forest, metrics, net_models, net_tuning as net_cv, predictions, prepare, tree_models, tuning
+from cohortlens.operators import (activity, audience, events as ev_ops, labels, localize, phones, reports, sketches, spatial,
                                   token_merge, tokens, wide)
 from cohortlens.session import work_path
 from cohortlens.sources import load
@@ -159,6 +159,12 @@ def token_features(spark: SparkSession, base: str, dest: str | None = None) -> D
     return write_table(rows, dest or work_path(spark, "tokens"), "token_features")
 
 
+def prune_features(spark: SparkSession, base: str, min_support: int = 1) -> DataFrame:
+    """Token features without those that too few train or test devices have."""
+    t = _t(spark, base)
+    return tokens.prune_features(token_features(spark, base), t.train, t.test, min_support)
+
+
 def feature_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     return tokens.feature_vocabulary(token_features(spark, base))
 
@@ -210,6 +216,12 @@ def app_reach(spark: SparkSession, base: str) -> DataFrame:
     return reports.app_reach(t.app_events, t.events)
 
 
+def app_audience(spark: SparkSession, base: str) -> DataFrame:
+    """Expected devices of each app by gender and age group."""
+    t = _t(spark, base)
+    return audience.app_audience(t.app_events, t.events, t.train, t.model_predictions)
+
+
 def label_reach(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     dev_labels = tokens.device_labels(tokens.device_apps(t.events, t.app_events), t.app_labels)
@@ -269,6 +281,12 @@ def blend_predictions(spark: SparkSession, base: str) -> DataFrame:
     return predictions.blend_predictions(_t(spark, base).model_predictions)
 
 
+def blend_weights(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Weights of the stored model runs whose blend fits the labelled devices best; also writes that blend."""
+    t = _t(spark, base)
+    return blending.blend_weights(t.model_predictions, t.train, t.test, dest or work_path(spark, "blend-weights"))
+
+
 def holdout_split(spark: SparkSession, base: str, validation_share: float = 0.1, seed: int = 10) -> DataFrame:
     return prepare.holdout_split(_t(spark, base).train, validation_share, seed)
 

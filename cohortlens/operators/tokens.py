@@ -72,3 +72,17 @@ def token_cells(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
     summed = tokens.groupBy("device_id", "feature").agg(F.sum("value").alias("value"))
     return summed.join(vocabulary.select("feature", "idx"), "feature").select(
         "device_id", "idx", "value")
+
+
+def prune_features(tokens: DataFrame, train: DataFrame, test: DataFrame, min_support: int = 1) -> DataFrame:
+    """The token rows of features that at least ``min_support`` train and as many test devices have.
+
+    Rows of devices in neither list stay as well, as long as their feature does.
+    """
+    def listed(devices: DataFrame, flag: str) -> DataFrame:
+        return devices.select("device_id", F.lit(True).alias(flag)).distinct()
+
+    marked = tokens.join(listed(train, "_train"), "device_id", "left").join(listed(test, "_test"), "device_id", "left")
+    kept = marked.groupBy("feature").agg(F.count("_train").alias("a"), F.count("_test").alias("b")).where(
+        (F.col("a") >= min_support) & (F.col("b") >= min_support))
+    return tokens.join(kept.select("feature"), "feature", "left_semi").select("device_id", "feature", "value")

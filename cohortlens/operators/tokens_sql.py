@@ -30,6 +30,12 @@ tokens AS (
 
 TOKEN_FEATURES = "WITH " + TOKENS_CTE + " SELECT * FROM tokens"
 
+PRUNE_FEATURES = "WITH " + TOKENS_CTE + """
+SELECT device_id, feature, value FROM tokens
+WHERE feature IN (SELECT feature FROM tokens JOIN gender_age_train USING (device_id))
+  AND feature IN (SELECT feature FROM tokens JOIN gender_age_test USING (device_id))
+"""
+
 FEATURE_VOCABULARY = "WITH " + TOKENS_CTE + """
 SELECT feature, CAST(row_number() OVER (ORDER BY feature) - 1 AS INTEGER) AS idx, devices
 FROM (SELECT feature, count(DISTINCT device_id) AS devices FROM tokens GROUP BY feature)

@@ -4,7 +4,7 @@ import pytest
 
 from cohortlens import jobs
 from cohortlens.ml import metrics_sql, predictions_sql, prepare_sql
-from cohortlens.operators import (activity_sql, events_sql, labels_sql, localize_sql, phones_sql, reports_sql,
+from cohortlens.operators import (activity_sql, audience_sql, events_sql, labels_sql, localize_sql, phones_sql, reports_sql,
                                   spatial_sql, tokens_sql, wide_sql)
 from cohortlens.sources import load_sql
 from cohortlens.streaming import streams_sql
@@ -34,6 +34,8 @@ CASES = {
     "device_apps": tokens_sql.DEVICE_APPS,
     "device_labels": tokens_sql.DEVICE_LABELS,
     "token_features": tokens_sql.TOKEN_FEATURES,
+    "prune_features": tokens_sql.PRUNE_FEATURES,
+    "app_audience": audience_sql.APP_AUDIENCE,
     "feature_vocabulary": tokens_sql.FEATURE_VOCABULARY,
     "sparse_device_vectors": tokens_sql.SPARSE_DEVICE_VECTORS,
     "locate_timezone": spatial_sql.LOCATE_TIMEZONE,
