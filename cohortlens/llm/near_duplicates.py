@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
-from cohortlens.llm.corpus import free_name, lower_words, read_corpus, stored
+from cohortlens.llm.corpus import free_name, give_back_memory, lower_words, read_corpus, stored
 from cohortlens.llm.signature_tree import linked_groups
 from cohortlens.llm.url_filter import bloom_level, key_hashes, passes_level
 
 TREE_SETS = 4_000
 KEYS_AT_ONCE = 2_000_000  # part keys that a task sorts at a time
 FILTERED_IDS = 10_000_000  # candidate ids whose Bloom filter (12 MB) is broadcast
+KNOWN_WORDS = 100_000  # words whose hashes a task keeps
 _CLASS = 1.5  # sets up to this many times larger are cut alike
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -46,7 +47,7 @@ class Shingler:
         words = lower_words(text)
         if not words:
             return np.zeros(0, dtype=np.uint64)
-        if len(self.known) > 500_000:
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         for word in set(words).difference(self.known):
             self.known[word] = xxhash.xxh3_64_intdigest(word)
@@ -105,6 +106,8 @@ def _sets(docs: DataFrame, id_col: str, n: int, percent: int) -> DataFrame:
                 yield pd.DataFrame({"id": part[id_col].to_numpy(), "name": names,
                                     "size": [len(s) for s in sets],
                                     "keys": [part_keys(s, percent) if len(s) else None for s in sets]})
+        shingler.known.clear()
+        give_back_memory()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return stored(docs.select(F.col(id_col), F.col("text")).mapInPandas(
@@ -156,6 +159,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
                     keys, names, held = [], [], 0
         if held:
             yield deal(keys, names)
+        give_back_memory()
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, names = [], []
@@ -169,6 +173,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
                     names.append(b)
         if keys:
             yield shared_keys(np.concatenate(keys), np.concatenate(names))[2]
+        give_back_memory()
 
     dealt = keyed.mapInPandas(meet, "owner int, linked boolean, a binary, b binary")
     return components(dealt.repartitionById(parts, F.col("owner")).mapInPandas(link, "a long, b long"))
@@ -234,9 +239,9 @@ def duplicate_groups(docs: DataFrame, id_col: str, n: int = 5, percent: int = 80
     """
     sets = _sets(docs, id_col, n, percent)
     found = stored(_candidates(sets), "candidate-sets")
-    # One document stands for each candidate set; only those texts are read again.
-    stand_ins = (sets.groupBy("name").agg(F.min(F.struct("id", "size")).alias("s"))
-                 .join(found, F.col("name") == F.col("node")).select("name", "root", "s.size", F.col("s.id").alias("id")))
+    # One document stands for each candidate set; only those texts are read again, and those without an id.
+    stand_ins = (sets.groupBy("name").agg(F.min("id").alias("id"), F.max("size").alias("size"))
+                 .join(found, F.col("name") == F.col("node")).select("name", "root", "size", "id"))
     stand_ins = stored(stand_ins, "candidate-texts")
     trees = _trees(stand_ins.select("name", "root", "size"), percent)
 
@@ -245,13 +250,17 @@ def duplicate_groups(docs: DataFrame, id_col: str, n: int = 5, percent: int = 80
         for batch in batches:
             for lo in range(0, len(batch), 1_000):
                 part = batch.iloc[lo:lo + 1_000]
-                made = [(name, s.tobytes()) for name, text in zip(part["name"], part["text"])
-                        if _digest(s := shingler.elements(text)) == name]
+                made = [(_digest(s), s.tobytes()) for s in map(shingler.elements, part["text"])]
                 yield pd.DataFrame(made, columns=["name", "elements"])
-
-    texts = (_probable(docs.select(F.col(id_col).alias("id"), "text"), stand_ins)
-             .join(stand_ins.select("id", "name"), "id").select("name", "text"))
-    members = stored(texts.mapInPandas(elements, "name long, elements binary"), "candidate-elements")
+        shingler.known.clear()
+        give_back_memory()
+
+    texts = docs.select(F.col(id_col).alias("id"), "text")
+    with_id = stand_ins.where("id is not null").select("id", "name")
+    chosen = _probable(texts, with_id).join(with_id.select("id").distinct(), "id")
+    made, unnamed = (rows.select("text").mapInPandas(elements, "name long, elements binary").join(wanted.select("name"), "name", "left_semi")
+                     for rows, wanted in ((chosen, with_id), (texts.where("id is null"), stand_ins.where("id is null"))))
+    members = stored(made.unionByName(unnamed.dropDuplicates(["name"])), "candidate-elements")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("name").sort_values("name")

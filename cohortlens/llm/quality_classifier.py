@@ -15,14 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import id_fold, labelled_sample, read_corpus
+from cohortlens.llm.corpus import give_back_memory, id_fold, labelled_sample, read_corpus
 
 SAMPLE_ROWS = 8_000
 TERMS, MARKS = 2048, 3
 MARK_WEIGHT = 10  # a few marks against thousands of byte pairs
 DIMENSIONS, NEIGHBOURS = 48, 25
 KEEP_FROM = 0.3
-_BLOCK = 512
+_BLOCK = 128  # texts compared at once; each needs a row of all similarities
 
 
 class Neighbours(NamedTuple):
@@ -101,7 +101,9 @@ def quality_score(model: Neighbours, spark: SparkSession, text: Column | str) ->
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(vote(Neighbours(*shared.value), texts.tolist()))
+        scores = vote(Neighbours(*shared.value), texts.tolist())
+        give_back_memory()
+        return pd.Series(scores)
 
     return score(text)
 

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlens.llm.corpus import give_back_memory
+
 REPEAT_WINDOW = 8
 _SPACES, _SYMBOLS, _CAPITALS = b" \t\n\r\x0b\x0c", b"#*$%&|<>", bytes(range(65, 91))
 _MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
@@ -56,6 +58,8 @@ def text_statistics(text: Column | str) -> Column:
 
     @F.pandas_udf(", ".join([f"{c} long" for c in COUNTS] + [f"{c} double" for c in SHARES]))
     def measure(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_measure(t) for t in texts], columns=COUNTS + SHARES)
+        rows = pd.DataFrame([_measure(t) for t in texts], columns=COUNTS + SHARES)
+        give_back_memory()
+        return rows
 
     return measure(text)

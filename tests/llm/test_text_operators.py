@@ -50,17 +50,21 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, odd_docs):
     long = prose(50, 90).split()
     for i in range(60):  # a chain of copies, each a little further from the first
         docs.append((100 + i, " ".join(long[i // 3:] + prose(51, i).split())))
+    last = prose(90, 200).split()
+    docs += [(200, " ".join(last)), (None, " ".join(last[8:])), (201, " ".join(last[16:])), (None, docs[60][1]), (None, None)]
+    docs += [(None, prose(91, 70))] * 2  # a text and links that only rows without an id have
     sets = [{tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if (w := lower_words(t)) else set() for _, t in docs]
-    names = {i: i for i, _ in docs}
-    for _ in docs:
-        for (i, _), a in zip(docs, sets):
-            for (j, _), b in zip(docs, sets):
-                if a and 100 * len(a & b) >= 90 * len(a | b):
-                    names[i] = names[j] = min(names[i], names[j])
+    group = list(range(len(docs)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and 100 * len(a & b) >= 90 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    least = {g: min((i for (i, _), h in zip(docs, group) if h == g and i is not None), default=None) for g in group}
     rows = near_duplicates.duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", 3, 90)
     got = rows.collect()
-    assert {(r.id, r.component_id) for r in got} == set(names.items())
-    assert Counter((r.id, r.n_shingles) for r in got) == Counter((i, len(s)) for (i, _), s in zip(docs, sets))
+    assert least[group[-6]] == 200
+    assert Counter((r.id, r.n_shingles, r.component_id) for r in got) == Counter(
+        (i, len(s), least[g]) for (i, _), s, g in zip(docs, sets, group))
     kept = near_duplicates.one_per_group(odd_docs)
     assert kept.columns == odd_docs.columns and {r.doc_id for r in kept.collect()} >= {0, 4, 5, 6, 7, None}
     assert near_duplicates.duplicate_groups(odd_docs.limit(0), "doc_id").count() == 0
