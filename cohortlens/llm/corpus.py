@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import ctypes
+import gc
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.session import work_path
+from cohortlens.session import drop_work, work_path
 
 # ASCII capitals to small letters, every other byte unchanged. Splitting the result on ASCII
 # white space gives the words [^\x20\x09-\x0D]+ of the text.
@@ -36,6 +38,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Like :func:`stored`, with a function that deletes the table and the shuffles behind earlier tables.
+
+    Call it once everything that reads the rows is stored itself.
+    """
+    spark, path = df.sparkSession, work_path(df.sparkSession, name)
+    df.write.parquet(path)
+
+    def drop() -> None:
+        drop_work(spark, path)
+        # Shuffle files go when the driver's JVM collects what refers to them, which may be long after their last use.
+        gc.collect()
+        spark._jvm.System.gc()
+
+    return spark.read.schema(df.schema).parquet(path), drop
+
+
 def give_back_memory() -> None:
     """Return freed memory to the system. Python workers stay alive between tasks and would keep it."""
     pa.default_memory_pool().release_unused()

@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
-from cohortlens.llm.corpus import free_name, give_back_memory, lower_words, read_corpus, stored
+from cohortlens.llm.corpus import free_name, give_back_memory, lower_words, read_corpus, stored, stored_for_now
 from cohortlens.llm.signature_tree import linked_groups
 from cohortlens.llm.url_filter import bloom_level, key_hashes, passes_level
 
 TREE_SETS = 4_000
 KEYS_AT_ONCE = 2_000_000  # part keys that a task sorts at a time
 FILTERED_IDS = 10_000_000  # candidate ids whose Bloom filter (12 MB) is broadcast
+SET = "name long, elements binary"
 KNOWN_WORDS = 100_000  # words whose hashes a task keeps
 _CLASS = 1.5  # sets up to this many times larger are cut alike
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
@@ -93,8 +94,8 @@ def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
-def _sets(docs: DataFrame, id_col: str, n: int, percent: int) -> DataFrame:
-    """Name, size and part keys of each document's set, one row per document."""
+def _sets(docs: DataFrame, id_col: str, n: int, percent: int) -> tuple[DataFrame, Callable[[], None]]:
+    """Name, size and part keys of each document's set, one row per document, and what deletes them."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(n)
@@ -110,7 +111,7 @@ def _sets(docs: DataFrame, id_col: str, n: int, percent: int) -> DataFrame:
         give_back_memory()
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return stored(docs.select(F.col(id_col), F.col("text")).mapInPandas(
+    return stored_for_now(docs.select(F.col(id_col), F.col("text")).mapInPandas(
         describe, f"id {kind}, name long, size long, keys array<long>"), "shingle-sets")
 
 
@@ -237,8 +238,10 @@ def duplicate_groups(docs: DataFrame, id_col: str, n: int = 5, percent: int = 80
     without words has none and links with nothing. Rows that share an id stay separate rows.
     Only ``id_col`` and ``text`` are read.
     """
-    sets = _sets(docs, id_col, n, percent)
-    found = stored(_candidates(sets), "candidate-sets")
+    keyed, drop_keys = _sets(docs, id_col, n, percent)
+    found = stored(_candidates(keyed), "candidate-sets")
+    sets = stored(keyed.drop("keys"), "set-names")
+    drop_keys()
     # One document stands for each candidate set; only those texts are read again, and those without an id.
     stand_ins = (sets.groupBy("name").agg(F.min("id").alias("id"), F.max("size").alias("size"))
                  .join(found, F.col("name") == F.col("node")).select("name", "root", "size", "id"))
@@ -250,17 +253,18 @@ def duplicate_groups(docs: DataFrame, id_col: str, n: int = 5, percent: int = 80
         for batch in batches:
             for lo in range(0, len(batch), 1_000):
                 part = batch.iloc[lo:lo + 1_000]
-                made = [(_digest(s), s.tobytes()) for s in map(shingler.elements, part["text"])]
+                made = [(own, s.tobytes()) for name, text in zip(part["name"], part["text"])
+                        if (own := _digest(s := shingler.elements(text))) == name or pd.isna(name)]
                 yield pd.DataFrame(made, columns=["name", "elements"])
         shingler.known.clear()
         give_back_memory()
 
     texts = docs.select(F.col(id_col).alias("id"), "text")
-    with_id = stand_ins.where("id is not null").select("id", "name")
-    chosen = _probable(texts, with_id).join(with_id.select("id").distinct(), "id")
-    made, unnamed = (rows.select("text").mapInPandas(elements, "name long, elements binary").join(wanted.select("name"), "name", "left_semi")
-                     for rows, wanted in ((chosen, with_id), (texts.where("id is null"), stand_ins.where("id is null"))))
-    members = stored(made.unionByName(unnamed.dropDuplicates(["name"])), "candidate-elements")
+    with_id, without = stand_ins.where("id is not null").select("id", "name"), stand_ins.where("id is null").select("name")
+    chosen = _probable(texts, with_id).join(with_id, "id").select("name", "text").mapInPandas(elements, SET)
+    unnamed = texts.where("id is null").select(F.lit(None).cast("long").alias("name"), "text").mapInPandas(elements, SET)
+    members, drop_members = stored_for_now(
+        chosen.unionByName(unnamed.join(without, "name", "left_semi").dropDuplicates(["name"])), "candidate-elements")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("name").sort_values("name")
@@ -271,6 +275,7 @@ def duplicate_groups(docs: DataFrame, id_col: str, n: int = 5, percent: int = 80
 
     links = members.join(trees, "name").groupBy("tree").applyInPandas(link, "a long, b long")
     groups = components(links)
+    drop_members()
     named = sets.groupBy("name").agg(F.min("id").alias("least")).join(
         groups, F.col("name") == F.col("node"), "left").withColumn("root", F.coalesce("root", "name"))
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))
