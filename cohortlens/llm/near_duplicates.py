@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
@@ -21,7 +21,7 @@ from cohortlens.llm.corpus import free_name, give_back_memory, lower_words, read
 from cohortlens.llm.signature_tree import linked_groups
 from cohortlens.llm.url_filter import bloom_level, key_hashes, passes_level
 
-TREE_SETS = 4_000
+TREE_BYTES = 32 << 20  # n-grams that meet in one signature tree
 KEYS_AT_ONCE = 2_000_000  # part keys that a task sorts at a time
 FILTERED_IDS = 10_000_000  # candidate ids whose Bloom filter (12 MB) is broadcast
 SET = "name long, elements binary"
@@ -184,37 +184,36 @@ def _trees(groups: DataFrame, percent: int) -> DataFrame:
     """``(name, tree)``: small groups share a tree; large ones are spread over pairs of blocks.
 
     Every two blocks of a large group whose sizes can be similar meet in one tree, so no tree
-    outgrows ``TREE_SETS`` by much and no pair is missed.
+    outgrows ``TREE_BYTES`` by much more than one set, and no pair is missed.
     """
     step = -np.log(percent / 100)
     groups = groups.withColumn("band", F.floor(F.log("size") / step).cast("int"))
-    bands = groups.groupBy("root", "band").agg(F.count("*").alias("n"))
-    whole = bands.groupBy("root").agg(F.sum("n").alias("total"))
+    bands = groups.groupBy("root", "band").agg((8 * F.sum("size")).alias("bytes"))
+    whole = bands.groupBy("root").agg(F.sum("bytes").alias("total"))
     bands = stored(bands.join(whole, "root"), "group-bands")
-    trees = max(1, (bands.agg(F.sum("n")).first()[0] or 0) // TREE_SETS)
-    small = groups.join(whole.where(F.col("total") <= TREE_SETS), "root").select(
+    trees = 1 + (bands.agg(F.sum("bytes")).first()[0] or 0) // TREE_BYTES
+    small = groups.join(whole.where(F.col("total") <= TREE_BYTES), "root").select(
         "name", F.struct(F.lit(0).cast("long").alias("root"), F.pmod(F.xxhash64("root"), F.lit(trees)).alias("a"),
                          F.lit(0).cast("long").alias("b")).alias("tree"))
-    half = TREE_SETS // 2
-    by_band = Window.partitionBy("root").orderBy("band").rangeBetween(1, 1)
-    large = bands.where(F.col("total") > TREE_SETS).withColumn("blocks", F.ceil(F.col("n") / half))
-    large = large.withColumn("next", F.coalesce(F.max("blocks").over(by_band), F.lit(0)))
-    before = Window.partitionBy("root").orderBy("band").rangeBetween(-1, -1)
-    large = large.withColumn("last", F.coalesce(F.max("blocks").over(before), F.lit(0)))
+    by_band = Window.partitionBy("root").orderBy("band")
+    large = bands.where(F.col("total") > TREE_BYTES).withColumn("blocks", F.ceil(F.col("bytes") / (TREE_BYTES // 2)))
+    large = large.withColumns({name: F.coalesce(F.max("blocks").over(by_band.rangeBetween(at, at)), F.lit(0))
+                               for name, at in (("next", 1), ("last", -1))})
     rows = groups.join(large.select("root", "band", "blocks", "next", "last"), ["root", "band"])
-    block = F.pmod(F.xxhash64("name"), F.col("blocks"))
     place = F.col("band").cast("long") * (1 << 20)
-
-    def pairs(count: str, other: int):
-        """This block with each block of a band, named by the lower one first."""
-        own, first = place + F.col("block"), place + other * (1 << 20)
-        return F.when(F.col(count) > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), lambda i: F.struct(
-            F.col("root").alias("root"), F.least(own, first + i).alias("a"), F.greatest(own, first + i).alias("b")))
-                      ).otherwise(F.array().cast("array<struct<root:bigint,a:bigint,b:bigint>>"))
-
-    spread = rows.withColumn("block", block).select("name", F.explode(F.concat(
-        pairs("blocks", 0), pairs("next", 1), pairs("last", -1))).alias("tree"))
-    return small.union(spread)
+    own = place + F.pmod(F.xxhash64("name"), F.col("blocks"))
+
+    def pairs(count: str, other: int) -> Column:
+        """This block with each other one of a band, named by the lower one first."""
+        blocks = F.transform(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda i: place + other * (1 << 20) + i)
+        met = F.filter(F.slice(blocks, F.lit(1), F.col(count).cast("int")), lambda block: block != own)
+        return F.transform(met, lambda block: F.struct(
+            F.col("root").alias("root"), F.least(own, block).alias("a"), F.greatest(own, block).alias("b")))
+
+    every = F.concat(pairs("blocks", 0), pairs("next", 1), pairs("last", -1))
+    alone = F.array(F.struct(F.col("root").alias("root"), own.alias("a"), own.alias("b")))
+    return small.union(rows.withColumn("_met", every).select("name", F.explode(
+        F.when(F.size("_met") > 0, F.col("_met")).otherwise(alone)).alias("tree")))
 
 
 def _probable(texts: DataFrame, wanted: DataFrame) -> DataFrame:
