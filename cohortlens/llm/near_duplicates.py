@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from cohortlens.llm.url_filter import bloom_level, key_hashes, passes_level
 TREE_BYTES = 32 << 20  # n-grams that meet in one signature tree
 KEYS_AT_ONCE = 2_000_000  # part keys that a task sorts at a time
 FILTERED_IDS = 10_000_000  # candidate ids whose Bloom filter (12 MB) is broadcast
+SURE = 25  # parts in which two similar large sets are expected to agree at least
 SET = "name long, elements binary"
 KNOWN_WORDS = 100_000  # words whose hashes a task keeps
 _CLASS = 1.5  # sets up to this many times larger are cut alike
@@ -68,12 +70,32 @@ def _digest(elements: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(elements.tobytes())).astype(np.int64))
 
 
+@cache
+def least_elements(size_class: int, parts: int, percent: int) -> int:
+    """How many elements a part of a large set must have to get a key; 0 if all parts get one.
+
+    Texts that share a passage agree in parts of one or two elements, which would link them all.
+    Two similar sets also agree in many fuller parts, as hashes spread their differences: the answer is the
+    highest number for which ``SURE`` such parts are expected at least, so that one is missed with
+    a probability of ``exp(-SURE)``.
+    """
+    mean = percent / 100 * _CLASS ** size_class / parts
+    agreeing = parts * np.exp(-(100 - percent) * 2 * _CLASS ** (size_class + 1) / (100 + percent) / parts)
+    least, term = 0, np.exp(-mean)
+    share = 1 - term  # of parts with more than ``least`` elements
+    while agreeing * share >= SURE:
+        least += 1
+        term *= mean / least
+        share -= term
+    return least
+
+
 def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts; two sets with the given similarity have a key in common.
 
     Sets of sizes x and y differ in at most ``(100-p)/(100+p) * (x+y)`` elements. More
     parts than that leave one without a difference. Sizes are in classes cut alike; a set near
-    the top of its class is also cut like the next one.
+    the top of its class is also cut like the next one. Of large sets, only the fuller parts have keys.
     """
     size = len(elements)
     first = int(np.log(size) / np.log(_CLASS) + 1e-9)
@@ -89,6 +111,9 @@ def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
         keys = _mix(sums + np.arange(parts, dtype=np.uint64) * _C + np.full(parts, c, dtype=np.uint64) * _B)
         # A similar set cannot differ in more parts than this. Only if the set fills no more could
         # the two agree in nothing but empty parts, which then need keys as well.
+        if least := least_elements(c, parts, percent):
+            out.append(keys[used[np.diff(np.append(starts, size)) >= least].astype(np.int64)])
+            continue
         differing = int((100 - percent) * (size + min(size * 100 / percent, top)) / (100 + percent) + 1e-6)
         out.append(keys if len(used) <= differing else keys[used.astype(np.int64)])
     return np.concatenate(out).view(np.int64)

@@ -193,3 +193,15 @@ def test_language_model_keeps_evidence_of_rare_pairs(spark, known_words):
     asked = spark.createDataFrame([(1, "a4000x b4000x"), (2, "a4000x b4001x")], "doc_id long, text string")
     score = {r.doc_id: r.score for r in language_model.score_texts(asked, model).collect()}
     assert score[1] > score[2] + 2
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_part(percent):
+    rng = np.random.default_rng(percent)
+    for size in (3, 12, 60, 200, 400, 900, 3000):
+        for _ in range(60):  # two sets that are just similar enough
+            union = np.unique(rng.integers(0, 2 ** 64, size, dtype=np.uint64))
+            apart = rng.permutation(len(union))[:len(union) * (100 - percent) // 100]
+            cut = rng.integers(0, len(apart) + 1)
+            a, b = np.delete(union, apart[:cut]), np.delete(union, apart[cut:])
+            assert np.intersect1d(near_duplicates.part_keys(a, percent), near_duplicates.part_keys(b, percent)).size
