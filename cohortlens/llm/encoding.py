@@ -50,6 +50,7 @@ class TextEncoder:
                         and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space")
                         and pre.get("use_regex", True))
         self.known: dict[str, bytes] = {}
+        self.limit = CACHED_UNITS
         self.newline = self._ids(["\n"])[0][0] if self.by_unit else None
         self.stops = {s: np.array(self._ids([s])[0], dtype="<u4").tobytes() for s in _STOPS} if self.by_unit else {}
 
@@ -82,9 +83,9 @@ class TextEncoder:
                 self.known[u] = data[4 * at:4 * end]
                 at = end + 1
 
-    def forget(self, keep: int = CACHED_UNITS // 5) -> None:
+    def forget(self, keep: int | None = None) -> None:
         """Free the memory of all but the first-met units; call it at the end of a task."""
-        self.known = dict(islice(self.known.items(), keep))
+        self.known = dict(islice(self.known.items(), self.limit // 5 if keep is None else keep))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as bytes, four per id; a null text is empty."""
@@ -94,8 +95,8 @@ class TextEncoder:
         out = []
         for lo in range(0, len(texts), 200):
             split = [split_units(t) for t in texts[lo:lo + 200]]
-            if len(self.known) > CACHED_UNITS:
-                self.forget(CACHED_UNITS // 2)
+            if len(self.known) > self.limit:
+                self.forget(self.limit // 2)
             new = set().union(*split).difference(self.known)
             if new:
                 self._add(new)

@@ -13,8 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import read_corpus, stored
-from cohortlens.llm.encoding import encoder, read_spec
+from cohortlens.llm.corpus import give_back_memory, read_corpus, stored
+from cohortlens.llm.encoding import CACHED_UNITS, encoder, read_spec
 from cohortlens.llm.packing_plan import packing_plan
 
 SEQUENCE_TOKENS = 2048
@@ -22,11 +22,12 @@ BROADCAST_SHARES = 1_000_000  # rows of first numbers, three integers each, that
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = 0,
-                 keep_ids: bool = True) -> DataFrame:
+                 keep_ids: bool = True, cached_units: int = CACHED_UNITS) -> DataFrame:
     """Encode every text, add ``end_id``, and cut documents longer than ``size`` into pieces.
 
     A null or empty text is the end id alone. All pieces of a cut document but its first are
     full. ``shard`` and ``turn`` number the pieces of one length within the task that made them.
+    Each task keeps the ids of up to ``cached_units`` words; fewer take less memory and more time.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer_file))
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -35,6 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, shard, turns = encoder(spec.value), TaskContext.get().partitionId(), Counter()
+        tokens.limit = cached_units
         for batch in batches:
             for lo in range(0, batch.num_rows, 1_000):
                 part = batch.slice(lo, 1_000)
@@ -60,6 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
                     columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
         tokens.forget()
+        give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, shard long, turn long"
