@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.llm import decontamination, near_duplicates, packing, quality_classifier, quality_rules
 from cohortlens.llm.corpus import read_corpus, stored
 
+ENCODER_UNITS = 150_000  # words whose ids a task keeps; Python workers of earlier stages hold memory as well
+
 
 def classify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that resemble those labelled as poor."""
@@ -35,7 +37,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the documents and give every piece, with its token ids, a place in a sequence."""
-    return packing.pack(stored(packing.token_pieces(docs, packing.default_tokenizer()), "token-pieces"))
+    pieces = packing.token_pieces(docs, packing.default_tokenizer(), cached_units=ENCODER_UNITS)
+    return packing.pack(stored(pieces, "token-pieces"))
 
 
 STAGES = [
