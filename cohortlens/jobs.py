@@ -41,8 +41,8 @@ def device_event_history(spark: SparkSession, base: str, device_id: str | None =
     """Events of one device with their apps; by default the device with the lowest event_id."""
     t = _t(spark, base)
     if device_id is None:
-        device_id = (t.events.where(F.col("device_id").isNotNull())
-                     .orderBy("event_id").select("device_id").first()[0])
+        first = t.events.where(F.col("device_id").isNotNull()).orderBy("event_id").select("device_id").first()
+        device_id = first.device_id if first else ""  # no device has an empty id
     return ev_ops.device_event_history(t.events, t.app_events, device_id)
 
 

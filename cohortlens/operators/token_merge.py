@@ -46,10 +46,12 @@ def merge_batch(path: str, events: DataFrame, app_events: DataFrame, app_labels:
 
 
 def event_ranges(events: DataFrame, pieces: int) -> list[tuple[int, int]]:
-    """Half-open event-id ranges that cover every event, cut near equal-count quantiles."""
+    """Half-open event-id ranges that cover every event, cut near equal-count quantiles; none without events."""
     qs = [i / pieces for i in range(1, pieces)]
     cuts = sorted(set(int(v) for v in events.approxQuantile("event_id", qs, 0.001)))
     lo_hi = events.agg(F.min("event_id"), F.max("event_id")).first()
+    if lo_hi[0] is None:
+        return []
     bounds = [lo_hi[0]] + [c for c in cuts if lo_hi[0] < c <= lo_hi[1]] + [lo_hi[1] + 1]
     return list(zip(bounds[:-1], bounds[1:]))
 
