@@ -22,7 +22,7 @@ from cohortlens.llm.corpus import free_name, give_back_memory, lower_words, read
 from cohortlens.llm.signature_tree import linked_groups
 from cohortlens.llm.url_filter import bloom_level, key_hashes, passes_level
 
-TREE_BYTES = 32 << 20  # n-grams that meet in one signature tree
+TREE_BYTES = 16 << 20  # n-grams that meet in one signature tree
 KEYS_AT_ONCE = 2_000_000  # part keys that a task sorts at a time
 FILTERED_IDS = 10_000_000  # candidate ids whose Bloom filter (12 MB) is broadcast
 SURE = 25  # parts in which two similar large sets are expected to agree at least
@@ -295,6 +295,7 @@ def duplicate_groups(docs: DataFrame, id_col: str, n: int = 5, percent: int = 80
         names = group["name"].to_numpy()
         first = linked_groups([np.frombuffer(e, dtype=np.uint64) for e in group["elements"]], percent)
         joined = first != np.arange(len(first))
+        give_back_memory()
         return pd.DataFrame({"a": names[joined], "b": names[first[joined]]})
 
     links = members.join(trees, "name").groupBy("tree").applyInPandas(link, "a long, b long")

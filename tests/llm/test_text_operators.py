@@ -45,7 +45,7 @@ def test_classifier_separates_capitals_from_prose(spark):
     assert scores[0] > 0.9 and scores[1] < 0.1 and ((0 <= scores) & (scores <= 1)).all()
 
 
-@pytest.mark.parametrize("tree_bytes", [32 << 20, 3000])
+@pytest.mark.parametrize("tree_bytes", [16 << 20, 3000])
 def test_near_duplicates_equal_comparing_all_pairs(spark, odd_docs, monkeypatch, tree_bytes):
     monkeypatch.setattr(near_duplicates, "TREE_BYTES", tree_bytes)
     docs = [(r.doc_id, r.text) for r in odd_docs.collect() if r.doc_id is not None]
