@@ -10,7 +10,7 @@ import numpy as np
 
 WORDS = 32  # 64-bit words of a bitmap
 FANOUT = 8
-_PAIRS_AT_ONCE = 200_000
+_PAIRS_AT_ONCE = 10_000  # pairs of nodes compared together; their children are up to FANOUT ** 2 times as many
 
 
 def bitmap(elements: np.ndarray) -> np.ndarray:
