@@ -62,4 +62,4 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merged_ranges(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, os.path.join(path, "merge_log")).select("lo", "hi", "merged_at")
+    return spark.read.parquet(os.path.join(path, "merge_log")).select("lo", "hi", "merged_at")

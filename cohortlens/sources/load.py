@@ -108,21 +108,25 @@ QUARANTINE_COLUMNS = ["table_name", "column_name", "reason", "bad_value"]
 
 
 def split_good_bad(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Good rows (typed) and quarantine rows (one per bad value) of one raw table."""
+    """Good rows (typed) and quarantine rows of one raw table.
+
+    A row has one quarantine row per bad value, each with the whole row as JSON in ``raw_row``.
+    """
     marked = df.withColumn("_p", problems(df))
     good = typed(marked.where(F.size("_p") == 0).drop("_p").select(
         *[F.col(c).cast("int") if c in INT32_COLUMNS else F.col(c) for c in df.columns]))
-    bad = marked.where(F.size("_p") > 0).select(F.explode("_p").alias("q")).select(
-        F.lit(name).alias("table_name"), "q.column_name", "q.reason", "q.bad_value")
+    bad = marked.where(F.size("_p") > 0).select(
+        F.explode("_p").alias("q"), F.to_json(F.struct(*df.columns)).alias("raw_row")).select(
+        F.lit(name).alias("table_name"), "q.column_name", "q.reason", "q.bad_value", "raw_row")
     return good, bad
 
 
 def load_with_quarantine(spark: SparkSession, base: str, dest: str,
                          tables: list[str] = RAW_TABLES) -> DataFrame:
-    """Write good rows to ``dest/<table>`` and bad values to ``dest/_quarantine``.
+    """Write good rows to ``dest/<table>`` and bad ones, whole, to ``dest/_quarantine``.
 
     Every write replaces its target, so a rerun after a stop never appends. Returns the
-    quarantine table as written.
+    bad values of the quarantine as written.
     """
     quarantine = None
     for name in tables:

@@ -22,7 +22,7 @@ from cohortlens.operators.spatial import with_zone
 from cohortlens.session import checkpoint_root
 from cohortlens.sources.load import problems, typed
 from cohortlens.streaming.sources import app_event_stream, event_stream, use_rocksdb_state
-from cohortlens.streaming.upsert import BUCKET, read_keyed, upsert, write_batch
+from cohortlens.streaming.upsert import BUCKET, read_batches, read_keyed, upsert, write_batch
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, handle, mode: str = "update") -> StreamingQuery:
@@ -38,11 +38,10 @@ def _await(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table a stream keeps; without rows, but with the columns of ``like``, if nothing ever arrived."""
     df = read_keyed(spark, path)
-    if df is None:
-        raise RuntimeError(f"stream produced no table at {path}")
-    return df.drop(BUCKET, "_batch")
+    return spark.createDataFrame([], like.schema) if df is None else df.drop(BUCKET)
 
 
 # ---- per-device activity --------------------------------------------------------------------
@@ -57,7 +56,7 @@ def stream_device_activity(spark: SparkSession, source: str, out: str, checkpoin
         F.avg("latitude").alias("mean_latitude"), hour_counts("timestamp").alias("hours"))
     table = os.path.join(out, "device_activity")
     _await(_start(agg, "device_activity", checkpoint, lambda b, _: upsert(b, table, ["device_id"])))
-    return _read(spark, table)
+    return _read(spark, table, agg)
 
 
 # ---- hourly volume --------------------------------------------------------------------------
@@ -79,11 +78,7 @@ def stream_hourly_volume(spark: SparkSession, source: str, out: str, checkpoint:
     t_ev, t_dev = os.path.join(out, "events_by_hour"), os.path.join(out, "devices_by_hour")
     _await(_start(events, "events_by_hour", checkpoint, lambda b, _: upsert(b, t_ev, ["window_start"], 8)),
            _start(devices, "devices_by_hour", checkpoint, lambda b, _: upsert(b, t_dev, ["window_start"], 8)))
-    dev = read_keyed(spark, t_dev)
-    e = _read(spark, t_ev)
-    if dev is None:
-        return e.withColumn("devices", F.lit(0).cast("bigint"))
-    return e.join(dev.drop(BUCKET), "window_start", "left").select(
+    return _read(spark, t_ev, events).join(_read(spark, t_dev, devices), "window_start", "left").select(
         "window_start", "events", F.coalesce("devices", F.lit(0)).cast("bigint").alias("devices"))
 
 
@@ -109,11 +104,7 @@ def stream_device_apps(spark: SparkSession, source: str, events: DataFrame, out:
     t_all, t_act = os.path.join(out, "device_apps"), os.path.join(out, "device_active_apps")
     _await(_start(allq, "device_apps", checkpoint, lambda b, _: upsert(b, t_all, keys)),
            _start(actq, "device_active_apps", checkpoint, lambda b, _: upsert(b, t_act, keys)))
-    pairs = _read(spark, t_all)
-    act = read_keyed(spark, t_act)
-    if act is None:
-        return pairs.select(*keys, "events", F.lit(0).cast("bigint").alias("active_events"), "first_seen")
-    return pairs.join(act.drop(BUCKET), keys, "left").select(
+    return _read(spark, t_all, allq).join(_read(spark, t_act, actq), keys, "left").select(
         *keys, "events", F.coalesce("active_events", F.lit(0)).cast("bigint").alias("active_events"),
         "first_seen")
 
@@ -141,9 +132,9 @@ def stream_app_events_ingest(spark: SparkSession, source: str, out: str, checkpo
             F.col("_p")[0]["reason"].alias("reason"), F.to_json("_p").alias("problems"))
         write_batch(bad, bad_path, batch_id)
 
-    _await(_start(app_event_stream(spark, source, max_files), "app_events_ingest", checkpoint, handle,
-                  mode="append"))
-    return _read(spark, good_path).select("event_id", "app_id", "is_installed", "is_active")
+    rows = app_event_stream(spark, source, max_files)
+    _await(_start(rows, "app_events_ingest", checkpoint, handle, mode="append"))
+    return read_batches(spark, good_path, typed(rows).schema)
 
 
 # ---- localization ---------------------------------------------------------------------------
@@ -176,6 +167,7 @@ def stream_localize_events(spark: SparkSession, source: str, polygons: DataFrame
     def handle(batch: DataFrame, _: int) -> None:
         upsert(batch, table, ["event_id"], bucket_keys=["device_id"], rebuild=rebuild)
 
-    _await(_start(event_stream(spark, source, max_files), "localize_events", checkpoint, handle,
-                  mode="append"))
-    return _read(spark, table).select(*EVENT_COLUMNS, "timezone", "local_hour")
+    events = event_stream(spark, source, max_files)
+    _await(_start(events, "localize_events", checkpoint, handle, mode="append"))
+    none = events.select(*EVENT_COLUMNS, F.lit("").alias("timezone"), F.lit(0).alias("local_hour"))
+    return _read(spark, table, none).select(*EVENT_COLUMNS, "timezone", "local_hour")

@@ -56,5 +56,8 @@ def test_quarantine_takes_each_bad_row_once_and_reruns_replace(spark):
                          | (F.col("event_id") % 100 == 0)).count()
     good = spark.read.parquet(os.path.join(dest, "app_events")).count()
     assert good + bad_rows == raw.count()
-    reasons = {r.reason for r in spark.read.parquet(os.path.join(dest, "_quarantine")).collect()}
-    assert reasons == {"bad_flag", "too_long"}
+    quarantine = spark.read.parquet(os.path.join(dest, "_quarantine"))
+    assert {r.reason for r in quarantine.collect()} == {"bad_flag", "too_long"}
+    kept = quarantine.select("table_name", F.from_json("raw_row", raw.schema).alias("r")).where("r.event_id % 100 <> 0")
+    want = raw.where((F.col("event_id") % 50 == 0) & (F.col("event_id") % 100 != 0))
+    assert kept.select("r.*").exceptAll(want).isEmpty() and kept.count() == want.count()
