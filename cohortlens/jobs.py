@@ -159,6 +159,12 @@ def token_features(spark: SparkSession, base: str, dest: str | None = None) -> D
     return write_table(rows, dest or work_path(spark, "tokens"), "token_features")
 
 
+def feature_shift(spark: SparkSession, base: str) -> DataFrame:
+    """Token features that are more common among labelled than among test devices, or the reverse."""
+    t = _t(spark, base)
+    return tokens.feature_shift(token_features(spark, base), t.train, t.test)
+
+
 def prune_features(spark: SparkSession, base: str, min_support: int = 1) -> DataFrame:
     """Token features without those that too few train or test devices have."""
     t = _t(spark, base)

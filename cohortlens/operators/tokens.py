@@ -86,3 +86,23 @@ def prune_features(tokens: DataFrame, train: DataFrame, test: DataFrame, min_sup
     kept = marked.groupBy("feature").agg(F.count("_train").alias("a"), F.count("_test").alias("b")).where(
         (F.col("a") >= min_support) & (F.col("b") >= min_support))
     return tokens.join(kept.select("feature"), "feature", "left_semi").select("device_id", "feature", "value")
+
+
+def feature_shift(tokens: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
+    """How much more common each feature is among train devices than among test devices.
+
+    ``z`` compares the shares of devices with the feature, in standard errors under equal shares. It is null if
+    every listed device has the feature, or if a list is empty. Features of other devices alone are left out.
+    """
+    lists = train.select("device_id", F.lit(True).alias("in_train")).unionByName(
+        test.select("device_id", F.lit(False).alias("in_train"))).dropna().distinct()
+    sizes = {r.in_train: r["count"] for r in lists.groupBy("in_train").count().collect()}
+    n, m = sizes.get(True, 0), sizes.get(False, 0)
+    counts = tokens.select("device_id", "feature").join(lists, "device_id").groupBy("feature").agg(
+        F.count_if("in_train").alias("train_devices"), F.count_if(~F.col("in_train")).alias("test_devices"))
+    z = F.lit(None).cast("double")
+    if n and m:
+        a, b = F.col("train_devices"), F.col("test_devices")
+        share = (a + b) / (n + m)
+        z = F.when(a + b < n + m, (a / n - b / m) / F.sqrt(share * (1 - share) * (1 / n + 1 / m)))
+    return counts.withColumn("z", z)

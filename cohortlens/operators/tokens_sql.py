@@ -50,3 +50,18 @@ vocab AS (SELECT feature, CAST(row_number() OVER (ORDER BY feature) - 1 AS INTEG
 SELECT r.device_id, v.idx, sum(r.value) AS value FROM all_rows r JOIN vocab v USING (feature)
 GROUP BY r.device_id, v.idx
 """
+
+FEATURE_SHIFT = "WITH " + TOKENS_CTE + """,
+sizes AS (SELECT (SELECT count(DISTINCT device_id) FROM gender_age_train) AS n,
+                 (SELECT count(DISTINCT device_id) FROM gender_age_test) AS m),
+counts AS (
+    SELECT feature,
+           count(DISTINCT device_id) FILTER (WHERE device_id IN (SELECT device_id FROM gender_age_train)) AS a,
+           count(DISTINCT device_id) FILTER (WHERE device_id IN (SELECT device_id FROM gender_age_test)) AS b
+    FROM tokens GROUP BY feature),
+shares AS (SELECT *, (a + b) / (n + m) AS p FROM counts, sizes WHERE a + b > 0)
+SELECT feature, a AS train_devices, b AS test_devices,
+       CASE WHEN n > 0 AND m > 0 AND a + b < n + m
+            THEN (a / n - b / m) / sqrt(p * (1 - p) * (1 / n + 1 / m)) END AS z
+FROM shares
+"""

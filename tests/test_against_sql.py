@@ -35,6 +35,7 @@ CASES = {
     "device_labels": tokens_sql.DEVICE_LABELS,
     "token_features": tokens_sql.TOKEN_FEATURES,
     "prune_features": tokens_sql.PRUNE_FEATURES,
+    "feature_shift": tokens_sql.FEATURE_SHIFT,
     "app_audience": audience_sql.APP_AUDIENCE,
     "feature_vocabulary": tokens_sql.FEATURE_VOCABULARY,
     "sparse_device_vectors": tokens_sql.SPARSE_DEVICE_VECTORS,
