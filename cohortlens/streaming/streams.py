@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlens.functions.ids import pack_ids, packed_keys, unpack_ids
 from cohortlens.functions.time import hour_start
 from cohortlens.functions.time import hour_counts
 from cohortlens.operators.events import EVENT_COLUMNS, distinct_events
@@ -88,25 +89,36 @@ def stream_device_apps(spark: SparkSession, source: str, events: DataFrame, out:
                        max_files: int | None = None) -> DataFrame:
     """Per (device, app): distinct events, distinct active events and first sighting.
 
-    App events stream in and look up their device in the static event log. One query dedups
-    (event, app) over all rows, a second over active rows only, so both counts are exact
-    even if an event lists an app twice with different flags.
+    App events stream in and look up their device in the static event log. Each micro-batch merges its
+    sightings, one per device, app and event, into a keyed table, which tells repeats from new ones. The pairs
+    of the touched buckets are then counted anew and merged by device and app, so a replayed batch changes nothing.
     """
-    use_rocksdb_state(spark)
-    lookup = (distinct_events(events).where(F.col("device_id").isNotNull())
-              .select("event_id", "device_id", "timestamp"))
-    joined = app_event_stream(spark, source, max_files).join(lookup, "event_id")
-    allq = (joined.dropDuplicates(["event_id", "app_id"]).groupBy("device_id", "app_id")
-            .agg(F.count(F.lit(1)).alias("events"), F.min("timestamp").alias("first_seen")))
-    actq = (joined.where(F.col("is_active") == 1).dropDuplicates(["event_id", "app_id"])
-            .groupBy("device_id", "app_id").agg(F.count(F.lit(1)).alias("active_events")))
-    keys = ["device_id", "app_id"]
-    t_all, t_act = os.path.join(out, "device_apps"), os.path.join(out, "device_active_apps")
-    _await(_start(allq, "device_apps", checkpoint, lambda b, _: upsert(b, t_all, keys)),
-           _start(actq, "device_active_apps", checkpoint, lambda b, _: upsert(b, t_act, keys)))
-    return _read(spark, t_all, allq).join(_read(spark, t_act, actq), keys, "left").select(
-        *keys, "events", F.coalesce("active_events", F.lit(0)).cast("bigint").alias("active_events"),
-        "first_seen")
+    lookup = pack_ids(distinct_events(events).where(F.col("device_id").isNotNull())
+                      .select("event_id", "device_id", "timestamp"), "device_id")
+    pair = packed_keys("device_id", "app_id")
+    seen_at, pairs_at = os.path.join(out, "sightings"), os.path.join(out, "device_apps")
+
+    def once(rows: DataFrame, *others: str) -> DataFrame:
+        return rows.groupBy(*pair, "event_id", *others).agg(F.max("active").alias("active"), F.min("timestamp").alias("timestamp"))
+
+    def merged(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if old is None else once(old.unionByName(new), BUCKET)
+
+    def counted(seen: DataFrame) -> DataFrame:
+        return unpack_ids(seen.groupBy(*pair).agg(
+            F.count(F.lit(1)).alias("events"), F.count_if("active").alias("active_events"),
+            F.min("timestamp").alias("first_seen")), "device_id", "app_id")
+
+    def handle(batch: DataFrame, _: int) -> None:
+        active = F.coalesce(F.col("is_active") == 1, F.lit(False)).alias("active")
+        rows = pack_ids(batch.select("event_id", "app_id", active), "app_id").join(lookup, "event_id")
+        touched = upsert(once(rows), seen_at, [*pair, "event_id"], bucket_keys=pair, rebuild=merged)
+        seen = read_keyed(batch.sparkSession, seen_at)
+        upsert(counted(seen.where(F.col(BUCKET).isin(touched))), pairs_at, ["device_id", "app_id"])
+
+    _await(_start(app_event_stream(spark, source, max_files), "device_apps", checkpoint, handle, mode="append"))
+    none = spark.createDataFrame([], "device_id string, app_id string, events bigint, active_events bigint, first_seen timestamp_ntz")
+    return _read(spark, pairs_at, none).select(none.columns)
 
 
 # ---- typed app-event ingest -----------------------------------------------------------------

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.session import checkpoint_root
+from cohortlens.session import drop_work, work_path
 
 BUCKET = "_bucket"
 _made: set[str] = set()  # bucket folders and state files that this run wrote
@@ -80,7 +80,7 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
 
 def upsert(batch: DataFrame, path: str, keys: list[str], buckets: int | None = None,
            bucket_keys: list[str] | None = None,
-           rebuild: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> None:
+           rebuild: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> list[int]:
     """Merge ``batch`` into the table at ``path`` by ``keys``; a table has one writer at a time.
 
     ``bucket_keys`` (default ``keys``) choose the bucket; rows that must be rebuilt together
@@ -89,16 +89,20 @@ def upsert(batch: DataFrame, path: str, keys: list[str], buckets: int | None = N
     stored rows with the same keys. The list of touched buckets is bounded by ``buckets``,
     which defaults to ``spark.sql.shuffle.partitions`` at the table's first write; later
     writes keep the count the table already has. A first batch without rows makes an empty table.
+    Returns the touched buckets.
     """
     spark, path = batch.sparkSession, path.rstrip("/")
     state = _state(spark, path)
     buckets = state["buckets"] if state else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(spark)
     # The batch is computed once, however often it is read below.
-    new = batch.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets)).checkpoint(eager=True)
+    placed = batch.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets))
+    staged = work_path(spark, "batch")
+    placed.write.parquet(staged)
+    new = spark.read.schema(placed.schema).parquet(staged)
     touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
     if state and not touched:
-        return
+        drop_work(spark, staged)
+        return touched
     old = _live(spark, path, state, touched) if state else None
     if rebuild is not None:
         merged = rebuild(old, new)
@@ -112,6 +116,8 @@ def upsert(batch: DataFrame, path: str, keys: list[str], buckets: int | None = N
     live |= {name.split("=")[1]: f"{version}/{name}" for name in _names(spark, f"{path}/{version}/{BUCKET}=*")}
     _switch(spark, path, state, {"number": state["number"] + 1 if state else 0, "buckets": buckets,
                                  "schema": merged.schema.jsonValue(), "live": live})
+    drop_work(spark, staged)
+    return touched
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -76,6 +76,13 @@ def test_device_apps_stream_matches_batch(spark, odd):
     assert_frames_close(got, want)
 
 
+def test_device_apps_stream_keeps_no_second_copy_of_its_sightings(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(odd, "app_events.parquet")
+    streams.stream_device_apps(spark, source, Tables(spark, odd).events, f"{work}/out", f"{work}/ck")
+    assert not [path for path, _, _ in os.walk(f"{work}/ck") if path.endswith("/state")]
+
+
 def test_ingest_stream_lands_every_row_once(spark, odd):
     src, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="stream-")
     raw = spark.read.parquet(os.path.join(odd, "app_events.parquet"))
