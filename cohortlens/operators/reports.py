@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.ids import pack_ids, packed_keys, unpack_ids
 from cohortlens.operators.events import event_devices
 from cohortlens.operators.labels import app_label_pairs, clean_categories
 from cohortlens.schemas import CLASS_COLUMNS
@@ -14,13 +15,16 @@ from cohortlens.schemas import CLASS_COLUMNS
 
 def app_reach(app_events: DataFrame, events: DataFrame) -> DataFrame:
     """Per app: distinct events, active events, distinct devices and active share."""
-    per_event = app_events.groupBy("app_id", "event_id").agg(
+    app, device = packed_keys("app_id"), packed_keys("device_id")
+    seen = pack_ids(app_events.select("event_id", "app_id", "is_active"), "app_id")
+    per_event = seen.groupBy(*app, "event_id").agg(
         F.max(F.when(F.col("is_active") == 1, 1).otherwise(0)).alias("_act"))
-    j = per_event.join(event_devices(events), "event_id", "left")
-    return j.groupBy("app_id").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("_act").cast("bigint").alias("active_events"),
-        F.count_distinct("device_id").alias("devices"),
-    ).withColumn("active_share", F.col("active_events") / F.col("events"))
+    j = per_event.join(pack_ids(event_devices(events), "device_id"), "event_id", "left")
+    per_device = j.groupBy(*app, *device).agg(F.count(F.lit(1)).alias("_n"), F.sum("_act").alias("_act"))
+    totals = per_device.groupBy(*app).agg(
+        F.sum("_n").alias("events"), F.sum("_act").alias("active_events"),
+        F.count(F.coalesce(*[F.col(c).cast("string") for c in device])).alias("devices"))
+    return unpack_ids(totals, "app_id").withColumn("active_share", F.col("active_events") / F.col("events"))
 
 
 def label_reach(dev_labels: DataFrame, label_categories: DataFrame, train: DataFrame) -> DataFrame:
