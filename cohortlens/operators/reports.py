@@ -76,9 +76,11 @@ def device_coverage(devices: DataFrame, phones: DataFrame, located: DataFrame,
 
 def _profile(name: str, df: DataFrame) -> DataFrame:
     """rows, repeated_rows and null_<column> of one table, as ``(table_name, check, count)``."""
-    aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*df.columns)).alias("_d")] + [
-        F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns]
-    wide = df.agg(*aggs).withColumn("repeated_rows", F.col("rows") - F.col("_d")).drop("_d")
+    ids = [c for c in ("device_id", "app_id") if c in df.columns]
+    packed = pack_ids(df, *ids)
+    different = unpack_ids(packed.groupBy(*packed.columns).agg(F.count(F.lit(1)).alias("_n")), *ids)
+    wide = different.agg(F.sum("_n").alias("rows"), (F.sum("_n") - F.count("_n")).alias("repeated_rows"),
+                         *[F.sum(F.when(F.col(c).isNull(), F.col("_n"))).alias(f"null_{c}") for c in df.columns]).fillna(0)
     checks = ["rows", "repeated_rows"] + [f"null_{c}" for c in df.columns]
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("count"))
                                 for c in checks]))

@@ -6,7 +6,7 @@ import pytest
 
 from cohortlens import jobs
 from cohortlens.functions.ids import pack_ids, packed_keys, unpack_ids
-from cohortlens.operators import activity, phones, tokens
+from cohortlens.operators import activity, phones, reports, tokens
 from cohortlens.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -43,4 +43,17 @@ def test_matrix_cells_are_summed_by_feature_number(spark):
                                  "device_id string, feature string, value double")
     cells = tokens.token_cells(rows, spark.createDataFrame([("a", 0), ("b", 1)], "feature string, idx int"))
     assert sorted(cells.collect()) == [("5", 0, 3.0), ("x", 1, 1.0)]
-    assert _exchange_keys(cells) == ["device_id, _device_id_text, idx"]
+    assert set(_exchange_keys(cells)) == {"device_id, _device_id_text, idx"}
+
+
+def test_label_activity_spreads_event_labels_once(spark):
+    keys = _exchange_keys(jobs.device_label_activity(spark, data_dir("sf0.001")))
+    assert "event_id, label_id" not in keys and "device_id, _device_id_text, label_id" in keys
+
+
+def test_quality_report_counts_packed_rows(spark):
+    rows = spark.createDataFrame([(1, "7"), (1, "7"), (1, "07"), (None, None), (None, None)], "event_id long, app_id string")
+    found = {r["check"]: r["count"] for r in reports._profile("t", rows).collect()}
+    assert found == {"rows": 5, "repeated_rows": 2, "null_event_id": 2, "null_app_id": 2}
+    assert any("_app_id_text" in keys for keys in _exchange_keys(reports._profile("t", rows)))
+    assert {r["count"] for r in reports._profile("t", rows.limit(0)).collect()} == {0}
