@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.ids import pack_ids, packed_keys, unpack_ids
+from cohortlens.functions.ids import pack_ids, packed_keys, same_packed, unpack_ids
 from cohortlens.functions.tokens import token
 from cohortlens.operators.events import APP_EVENT_COLUMNS, active_app_events, event_devices
 
@@ -21,23 +21,22 @@ def label_app_events(app_events: DataFrame, app_labels: DataFrame) -> DataFrame:
         *APP_EVENT_COLUMNS, "label_id")
 
 
-def _active_labels(app_events: DataFrame, app_labels: DataFrame) -> DataFrame:
-    """``(event_id, label_id)`` once per actively used app that carries the label."""
-    active = active_app_events(app_events).select("event_id", "app_id")
-    return active.join(app_label_pairs(app_labels), "app_id").select("event_id", "label_id")
-
-
 def event_label_presence(app_events: DataFrame, app_labels: DataFrame) -> DataFrame:
-    """Distinct ``(event_id, label_id)`` of labels carried by an actively used app."""
-    return _active_labels(app_events, app_labels).distinct()
+    """Distinct ``(event_id, label_id)`` of labels carried by an actively used app.
+
+    App events are spread by event before each becomes one row per label. A task then holds only the labels of its
+    share of the events, and that share shrinks with ``spark.sql.shuffle.partitions``.
+    """
+    parts = int(app_events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    active = pack_ids(active_app_events(app_events).select("event_id", "app_id"), "app_id").repartition(parts, "event_id")
+    pairs = pack_ids(app_label_pairs(app_labels).where(F.col("app_id").isNotNull()), "app_id")
+    return active.join(pairs, same_packed(active, pairs, "app_id")).select("event_id", "label_id").distinct()
 
 
 def device_label_activity(events: DataFrame, app_events: DataFrame, app_labels: DataFrame) -> DataFrame:
     """Per device and label, the distinct events with an active app of that label."""
     devices = event_devices(events).where(F.col("device_id").isNotNull())
-    # Spread by event, the labels are made distinct and joined in place.
-    presence = _active_labels(app_events, app_labels).repartition("event_id").distinct()
-    counts = (presence.join(pack_ids(devices, "device_id"), "event_id")
+    counts = (event_label_presence(app_events, app_labels).join(pack_ids(devices, "device_id"), "event_id")
               .groupBy(*packed_keys("device_id"), "label_id").agg(F.count(F.lit(1)).alias("events")))
     return unpack_ids(counts, "device_id").select("device_id", "label_id", "events")
 

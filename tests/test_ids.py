@@ -51,6 +51,11 @@ def test_label_activity_spreads_event_labels_once(spark):
     assert "event_id, label_id" not in keys and "device_id, _device_id_text, label_id" in keys
 
 
+def test_label_presence_spreads_app_events_before_their_labels(spark):
+    keys = _exchange_keys(jobs.event_label_presence(spark, data_dir("sf0.001")))
+    assert "event_id" in keys and "event_id, label_id" not in keys
+
+
 def test_quality_report_counts_packed_rows(spark):
     rows = spark.createDataFrame([(1, "7"), (1, "7"), (1, "07"), (None, None), (None, None)], "event_id long, app_id string")
     found = {r["check"]: r["count"] for r in reports._profile("t", rows).collect()}
