@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.ids import pack_ids, packed_keys, unpack_ids
 from cohortlens.operators.events import event_devices
-from cohortlens.operators.labels import app_label_pairs, clean_categories
+from cohortlens.operators.labels import app_label_pairs, clean_categories, device_label_activity
 from cohortlens.schemas import CLASS_COLUMNS
 
 
@@ -147,22 +147,22 @@ def validate_submissions(predictions: DataFrame, train: DataFrame, test: DataFra
                           & (F.col("bad_sum") == 0) & (F.col("out_of_range") == 0))
 
 
-def device_profile(devices: DataFrame, first_phones: DataFrame, located: DataFrame,
+def device_profile(devices: DataFrame, first_phones: DataFrame, located: DataFrame, events: DataFrame,
                    app_events: DataFrame, app_labels: DataFrame) -> DataFrame:
     """One summary row per listed device: phone, home zone, events, apps and top label.
 
-    ``located``: distinct events with ``own_zone``.
+    ``located``: the distinct ``events`` with ``own_zone``.
     """
-    ev = located.where(F.col("device_id").isNotNull()).select("event_id", "device_id", "own_zone")
     first = F.min(F.when(F.col("own_zone").isNotNull(), F.struct("event_id", "own_zone")))
-    ev_stats = ev.groupBy("device_id").agg(first["own_zone"].alias("home_zone"),
-                                           F.count(F.lit(1)).alias("events"))
-    pairs = ev.select("event_id", "device_id").join(app_events.select("event_id", "app_id", "is_active"), "event_id")
-    apps = pairs.groupBy("device_id").agg(F.count_distinct("app_id").alias("apps"))
-    active = pairs.where(F.col("is_active") == 1).join(app_label_pairs(app_labels), "app_id")
-    per_label = active.groupBy("device_id", "label_id").agg(F.count_distinct("event_id").alias("_e"))
-    top = per_label.groupBy("device_id").agg(
-        F.max(F.struct("_e", (-F.col("label_id")).alias("_neg")))["_neg"].alias("_neg"))
+    ev_stats = located.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        first["own_zone"].alias("home_zone"), F.count(F.lit(1)).alias("events"))
+    owners = pack_ids(event_devices(events).where(F.col("device_id").isNotNull()), "device_id")
+    seen = pack_ids(app_events.where(F.col("app_id").isNotNull()).select("event_id", "app_id"), "app_id")
+    device = packed_keys("device_id")
+    pairs = seen.join(owners, "event_id").select(*device, *packed_keys("app_id")).distinct()
+    apps = unpack_ids(pairs.groupBy(*device).agg(F.count(F.lit(1)).alias("apps")), "device_id")
+    top = device_label_activity(events, app_events, app_labels).groupBy("device_id").agg(
+        F.max(F.struct("events", (-F.col("label_id")).alias("_neg")))["_neg"].alias("_neg"))
     zero = F.lit(0).cast("bigint")
     j = (devices.select("device_id").join(first_phones, "device_id", "left")
          .join(ev_stats, "device_id", "left").join(apps, "device_id", "left").join(top, "device_id", "left"))

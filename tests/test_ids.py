@@ -56,6 +56,12 @@ def test_label_presence_spreads_app_events_before_their_labels(spark):
     assert "event_id" in keys and "event_id, label_id" not in keys
 
 
+def test_device_profile_counts_label_events_without_their_ids(spark):
+    keys = _exchange_keys(jobs.device_profile(spark, data_dir("sf0.001")))
+    assert "device_id, _device_id_text, label_id" in keys
+    assert not [k for k in keys if "label_id" in k and "event_id" in k]
+
+
 def test_quality_report_counts_packed_rows(spark):
     rows = spark.createDataFrame([(1, "7"), (1, "7"), (1, "07"), (None, None), (None, None)], "event_id long, app_id string")
     found = {r["check"]: r["count"] for r in reports._profile("t", rows).collect()}
