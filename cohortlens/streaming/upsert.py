@@ -111,7 +111,8 @@ def upsert(batch: DataFrame, path: str, keys: list[str], buckets: int | None = N
     else:
         merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
     version = f"_version=v{uuid.uuid4().hex}"
-    merged.write.partitionBy(BUCKET).parquet(f"{path}/{version}")
+    # Gathered by bucket first, or every task would write a small file into every bucket.
+    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{version}")
     live = {b: folder for b, folder in (state["live"] if state else {}).items() if int(b) not in touched}
     live |= {name.split("=")[1]: f"{version}/{name}" for name in _names(spark, f"{path}/{version}/{BUCKET}=*")}
     _switch(spark, path, state, {"number": state["number"] + 1 if state else 0, "buckets": buckets,

@@ -1,5 +1,6 @@
 """Keyed tables: a stop during a write changes nothing, and a repeated batch counts once."""
 
+import glob
 import tempfile
 
 import pytest
@@ -39,3 +40,10 @@ def test_untouched_buckets_stay_and_a_first_empty_batch_makes_a_table(spark):
     keyed.upsert(_batch(spark, 0, 40, "a"), path, ["k"])
     keyed.upsert(_batch(spark, 7, 8, "b"), path, ["k"])
     assert _rows(spark, path) == [(k, "b" if k == 7 else "a") for k in range(40)]
+
+
+def test_a_bucket_is_one_file_however_many_tasks_made_its_rows(spark):
+    path = tempfile.mkdtemp(prefix="keyed-")
+    keyed.upsert(_batch(spark, 0, 4000, "a").repartition(8), path, ["k"], 4, rebuild=lambda _, new: new.repartition(8))
+    assert len(_rows(spark, path)) == 4000
+    assert len(glob.glob(f"{path}/*/*/*.parquet")) == 4
